@@ -26,3 +26,8 @@ def regex_escape(c: Column) -> Column:
 def non_blank(c: Column) -> Column:
     """True when the text is non-null and not empty after stripping."""
     return c.isNotNull() & (strip(c) != "")
+
+
+def sql_str(value: str) -> str:
+    """A Spark SQL string literal for ``value`` (backslashes and quotes escaped)."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilframe.config import DEFAULT_SPEC
+from vigilframe.operators import audit as AU
 from vigilframe.operators import evidence as E
 from vigilframe.operators import metrics as M
 from vigilframe.operators import normalize as N
@@ -191,3 +192,42 @@ def check_missing_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.validate_listing(_listing(spark, tables_dir))
+
+
+# -------------------------------------------------------------------------- text audit
+
+
+def _narratives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "narratives")
+
+
+def extract_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AU.extract_numbers(_narratives(spark, tables_dir))
+
+
+def numeric_grounding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AU.numeric_grounding(_narratives(spark, tables_dir),
+                                evidence_packets(spark, tables_dir))
+
+
+def denial_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AU.denial_sentences(_narratives(spark, tables_dir))
+
+
+def unsupported_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AU.unsupported_claims(_narratives(spark, tables_dir),
+                                 read_table(spark, tables_dir, "report_specs"))
+
+
+def grounding_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AU.grounding_verdict(numeric_grounding(spark, tables_dir),
+                                unsupported_claims(spark, tables_dir))
+
+
+def latest_narratives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AU.latest_narratives(_narratives(spark, tables_dir))
+
+
+def offenders_by_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AU.offenders_by_rule(latest_narratives(spark, tables_dir),
+                                read_table(spark, tables_dir, "report_specs"))
