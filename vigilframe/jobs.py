@@ -14,8 +14,11 @@ from vigilframe.config import DEFAULT_SPEC
 from vigilframe.operators import audit as AU
 from vigilframe.operators import evidence as E
 from vigilframe.operators import metrics as M
+from vigilframe.operators import narrate as NR
 from vigilframe.operators import normalize as N
 from vigilframe.operators import quality as Q
+from vigilframe.operators import review as RV
+from vigilframe.sources import files as FS
 from vigilframe.tables import read_table
 
 
@@ -231,3 +234,74 @@ def latest_narratives(spark: SparkSession, tables_dir: str) -> DataFrame:
 def offenders_by_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
     return AU.offenders_by_rule(latest_narratives(spark, tables_dir),
                                 read_table(spark, tables_dir, "report_specs"))
+
+
+# ------------------------------------------------------------------------------ reviews
+
+
+def _specs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "report_specs")
+
+
+def review_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return RV.review_state(read_table(spark, tables_dir, "review_events"),
+                           _specs(spark, tables_dir))
+
+
+def finalization_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return RV.finalization_gate(review_state(spark, tables_dir),
+                                latest_narratives(spark, tables_dir))
+
+
+def resolve_section_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return RV.resolve_section_text(review_state(spark, tables_dir),
+                                   latest_narratives(spark, tables_dir),
+                                   _specs(spark, tables_dir))
+
+
+def review_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return RV.review_queue(review_state(spark, tables_dir), latest_narratives(spark, tables_dir),
+                           grounding_verdict(spark, tables_dir))
+
+
+# ----------------------------------------------------------------------------- narration
+
+
+def section_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return NR.section_prompts(evidence_packets(spark, tables_dir),
+                              read_table(spark, tables_dir, "prompt_templates"))
+
+
+def narrate_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return NR.narrate_sections(section_prompts(spark, tables_dir))
+
+
+# ------------------------------------------------------------------------- landed files
+
+
+def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "listing_files")
+
+
+def scan_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return FS.scan_csv(_files(spark, tables_dir))
+
+
+def scan_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return FS.scan_workbooks(_files(spark, tables_dir))
+
+
+def dataset_fingerprint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return FS.dataset_fingerprint(_files(spark, tables_dir))
+
+
+def check_structure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return FS.check_structure(FS.file_status(FS.parse_files(_files(spark, tables_dir))))
+
+
+def file_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return FS.file_rejects(_files(spark, tables_dir))
+
+
+def ingest_listing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return FS.ingest_listing_files(_files(spark, tables_dir))
