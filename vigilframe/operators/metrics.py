@@ -12,14 +12,16 @@ per-partition group limit before the exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigilframe.config import DEFAULT_SPEC, ReportSpec
 from vigilframe.functions import display as D
 from vigilframe.operators.ranking import blocked_ordinal
 
-_BIG_ZERO = F.lit(0).cast("bigint")
+
+def _zero() -> Column:
+    return F.lit(0).cast("bigint")
 
 
 def reports(listing: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
@@ -44,7 +46,7 @@ def case_totals(cases: DataFrame, report_ids: DataFrame,
     )
     return report_ids.select(spec.report_col).join(totals, spec.report_col, "left").select(
         spec.report_col,
-        *[F.coalesce(c, _BIG_ZERO).alias(c)
+        *[F.coalesce(c, _zero()).alias(c)
           for c in ("total_cases", "serious_cases", "not_serious_cases", "expedited_cases")],
     )
 
@@ -187,7 +189,7 @@ def case_reactions(cases: DataFrame, reactions: DataFrame,
         spec.report_col, spec.id_col,
         F.coalesce(F.array_join(F.transform("_terms", lambda x: x["term"]), "; "),
                    F.lit("")).alias("reactions"),
-        F.coalesce(F.size("_terms").cast("bigint"), _BIG_ZERO).alias("n_terms"),
+        F.coalesce(F.size("_terms").cast("bigint"), _zero()).alias("n_terms"),
     )
 
 
