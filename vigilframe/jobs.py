@@ -8,18 +8,28 @@ Every job takes ``(spark, tables_dir)`` where ``tables_dir`` holds the Parquet t
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vigilframe.config import DEFAULT_SPEC
+from vigilframe.operators import approx as AP
 from vigilframe.operators import audit as AU
 from vigilframe.operators import evidence as E
 from vigilframe.operators import metrics as M
 from vigilframe.operators import narrate as NR
 from vigilframe.operators import normalize as N
 from vigilframe.operators import quality as Q
+from vigilframe.operators import report as RP
 from vigilframe.operators import review as RV
+from vigilframe.plans import analyze as PA
+from vigilframe.plans import generate as PG
+from vigilframe.plans import review as PR
 from vigilframe.sources import files as FS
-from vigilframe.tables import read_table
+from vigilframe.sources import sinks
+from vigilframe.streaming import incremental as ST
+from vigilframe.tables import read_table, run_folder
 
 
 def _listing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -305,3 +315,145 @@ def file_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_listing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FS.ingest_listing_files(_files(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------- full runs
+
+
+def _now() -> str:
+    return datetime.datetime.now(datetime.timezone.utc).replace(microsecond=0).isoformat()
+
+
+def _folder(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """Stored tables of a job live in the shared folder, one place per input folder, so a
+    rerun replaces or resumes them."""
+    return run_folder(spark, job, source=tables_dir)
+
+
+def analyze_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PA.analyze_listing(_listing(spark, tables_dir),
+                              _folder(spark, "analyze_listing", tables_dir))
+
+
+def normalize_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PA.normalize_listing(_listing(spark, tables_dir),
+                                _folder(spark, "normalize_listing", tables_dir))
+
+
+def narrate_and_audit_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PG.narrate_and_audit_sections(
+        _listing(spark, tables_dir), _specs(spark, tables_dir),
+        read_table(spark, tables_dir, "prompt_templates"),
+        _folder(spark, "narrate_and_audit_sections", tables_dir), _now())
+
+
+def figure_restating_generator(system: str, user: str) -> str:
+    """A deterministic stand-in for a language model: restates each evidence row of the
+    prompt's table as a sentence, so its figures are exactly the packet's."""
+    rows = [line.split(" | ") for line in user.splitlines()
+            if line.startswith("| ") and not line.startswith(("| evidence_id", "| ---"))]
+    sentences = [f"{cells[0].lstrip('| ').strip()} is {cells[1].strip()}."
+                 for cells in rows if len(cells) >= 3]
+    return " ".join(sentences) or "No figures were supplied for this section."
+
+
+def narrate_sections_with_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return NR.narrate_with_model(section_prompts(spark, tables_dir), figure_restating_generator,
+                                 "figure-restater")
+
+
+def _assembled(spark: SparkSession, tables_dir: str, job: str) -> tuple[PG.Generated, str]:
+    out = _folder(spark, job, tables_dir)
+    run = PG.assemble(_listing(spark, tables_dir), _specs(spark, tables_dir),
+                      read_table(spark, tables_dir, "prompt_templates"),
+                      _narratives(spark, tables_dir),
+                      read_table(spark, tables_dir, "review_events"), out, _now())
+    return run, out
+
+
+def report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _assembled(spark, tables_dir, "report_lines")[0].lines
+
+
+def assemble_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run, out = _assembled(spark, tables_dir, "assemble_reports")
+    sinks.write_reports(run.lines, f"{out}/reports")
+    return sinks.read_reports(spark, f"{out}/reports")
+
+
+def generate_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PG.generate_reports(_listing(spark, tables_dir), _specs(spark, tables_dir),
+                               read_table(spark, tables_dir, "prompt_templates"),
+                               _narratives(spark, tables_dir),
+                               read_table(spark, tables_dir, "review_events"),
+                               _folder(spark, "generate_reports", tables_dir), _now())
+
+
+def report_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    listing = _listing(spark, tables_dir)
+    return RP.report_manifest(M.reports(listing), latest_narratives(spark, tables_dir),
+                              RP.prompt_version(read_table(spark, tables_dir,
+                                                           "prompt_templates")), _now())
+
+
+def write_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes narrative texts as stand-in report lines and reads them back."""
+    texts = _narratives(spark, tables_dir).where(F.col("text").isNotNull())
+    pieces = texts.select(
+        "report_id", "generated_at", "narrative_id",
+        F.posexplode(F.split("text", "\n", -1)).alias("_pos", "line"))
+    key = (F.unix_micros("generated_at").cast("decimal(38,0)") * F.lit(10 ** 12)
+           + F.col("narrative_id").cast("decimal(38,0)") * F.lit(10 ** 6) + F.col("_pos"))
+    lines = pieces.select("report_id", F.lit(0).alias("block"), F.lit(0).alias("part"),
+                          key.alias("ord"), "line")
+    out = f"{_folder(spark, 'write_reports', tables_dir)}/reports"
+    sinks.write_reports(lines, out)
+    return sinks.read_reports(spark, out)
+
+
+def record_review_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PR.record_review_actions(read_table(spark, tables_dir, "review_events"),
+                                    _specs(spark, tables_dir),
+                                    _folder(spark, "record_review_actions", tables_dir))
+
+
+# ------------------------------------------------------------------------ estimates
+
+
+def approx_case_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AP.approx_case_totals(_listing(spark, tables_dir))
+
+
+def approx_top_reactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AP.approx_top_reactions(_reactions(spark, tables_dir))
+
+
+# ------------------------------------------------------------------------ streaming
+
+
+def streaming_case_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ST.streaming_case_table(spark, tables_dir, "line_listing.parquet",
+                                   _folder(spark, "streaming_case_table", tables_dir))
+
+
+def streaming_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ST.streaming_monthly_trend(spark, tables_dir, "line_listing.parquet",
+                                      _folder(spark, "streaming_monthly_trend", tables_dir))
+
+
+def streaming_review_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ST.streaming_review_state(spark, tables_dir, "review_events.parquet",
+                                     _specs(spark, tables_dir),
+                                     _folder(spark, "streaming_review_state", tables_dir))
+
+
+def streaming_ingest_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ST.streaming_ingest_files(spark, tables_dir, "listing_files.parquet",
+                                     _folder(spark, "streaming_ingest_files", tables_dir))
+
+
+def streaming_grounding_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ST.streaming_grounding_audit(spark, tables_dir, "narratives.parquet",
+                                        evidence_packets(spark, tables_dir),
+                                        _specs(spark, tables_dir),
+                                        _folder(spark, "streaming_grounding_audit", tables_dir))
