@@ -78,8 +78,12 @@ def sex_label(sex: Column) -> Column:
 
 
 def split_tokens(packed: Column) -> Column:
-    """Split a comma-packed cell, strip every piece and drop empty pieces; null gives []."""
-    pieces = F.transform(F.split(F.coalesce(packed, F.lit("")), ","), lambda p: strip(p))
+    """Split a comma-packed cell, strip every piece and drop empty pieces; null gives [].
+
+    Stripping the cell and splitting on a comma with the white space around it gives the
+    same pieces as splitting on commas and stripping each piece, with one regex per cell.
+    """
+    pieces = F.split(strip(F.coalesce(packed, F.lit(""))), r"(?U)\s*,\s*", -1)
     return F.filter(pieces, lambda p: p != "")
 
 

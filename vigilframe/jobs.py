@@ -29,11 +29,11 @@ from vigilframe.plans import review as PR
 from vigilframe.sources import files as FS
 from vigilframe.sources import sinks
 from vigilframe.streaming import incremental as ST
-from vigilframe.tables import read_table, run_folder
+from vigilframe.tables import read_table, run_folder, spread
 
 
 def _listing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "line_listing")
+    return spread(read_table(spark, tables_dir, "line_listing"))
 
 
 def _cases(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -211,7 +211,7 @@ def validate_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _narratives(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "narratives")
+    return spread(read_table(spark, tables_dir, "narratives"))
 
 
 def extract_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ packet's values.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigilframe.config import DEFAULT_SPEC, EVIDENCE_KINDS, ReportSpec
@@ -21,50 +21,120 @@ def _provenance(statistic: str, spec: ReportSpec) -> Column:
                     F.substring(F.coalesce(F.col("fingerprint"), F.lit("unknown")), 1, 8))
 
 
+def _case_figures(cases: DataFrame, spec: ReportSpec) -> DataFrame:
+    """Every case statistic per report from one pass over the case table.
+
+    Each case expands into one labelled row per breakdown (age group, sex, country,
+    reporter), its seriousness and expedited labels, and its month and date when dated;
+    one aggregation counts (report, dimension, label) and a second folds them into one
+    row per report. The number of labels per report is bounded by the value domains and
+    the calendar, never by the number of cases.
+    """
+    rid = spec.report_col
+    dated = F.col("received_date").isNotNull()
+    labels = [F.struct(F.lit(dim).alias("d"), F.coalesce(F.col(col), F.lit("unknown")).alias("l"))
+              for dim, col in M.CASE_DIMENSIONS]
+    labels += [
+        F.struct(F.lit("serious").alias("d"), F.col("serious_norm").alias("l")),
+        F.struct(F.lit("expedited").alias("d"), F.col("expedited_norm").alias("l")),
+        F.when(dated, F.struct(F.lit("month").alias("d"),
+                               F.date_format("received_date", "yyyy-MM").alias("l"))),
+        F.when(dated, F.struct(F.lit("date").alias("d"),
+                               F.date_format("received_date", "yyyy-MM-dd").alias("l"))),
+    ]
+    counts = (cases.select(rid, F.explode(F.array(*labels)).alias("_x"))
+              .where(F.col("_x").isNotNull())
+              .groupBy(rid, F.col("_x.d").alias("d"), F.col("_x.l").alias("l"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    d, lab, n = F.col("d"), F.col("l"), F.col("n")
+    zero = F.lit(0).cast("bigint")
+
+    def count_of(dim: str, label: str | None = None) -> Column:
+        cond = d == dim if label is None else (d == dim) & (lab == label)
+        return F.coalesce(F.sum(F.when(cond, n)), zero)
+
+    return counts.groupBy(rid).agg(
+        *[F.collect_list(F.when(d == dim, F.struct(lab.alias("label"), n.alias("n")))).alias(dim)
+          for dim, _ in M.CASE_DIMENSIONS],
+        F.array_sort(F.collect_list(F.when(d == "month", F.struct(lab.alias("month"),
+                                                                   n.alias("n"))))).alias(
+            "_months"),
+        count_of("serious").alias("total_cases"),
+        count_of("serious", "serious").alias("serious_cases"),
+        count_of("serious", "not_serious").alias("not_serious_cases"),
+        count_of("expedited", "yes").alias("expedited_cases"),
+        F.min(F.when(d == "date", lab)).alias("_first_date"),
+        F.max(F.when(d == "date", lab)).alias("_last_date"),
+    )
+
+
+def _reaction_figures(reactions: DataFrame, spec: ReportSpec) -> DataFrame:
+    """Outcome counts and the top terms (all rows, serious rows) per report, from one pass
+    over the reaction table; the top-k window runs on (report, term) counts."""
+    rid = spec.report_col
+    labels = F.array(
+        F.struct(F.lit("outcome").alias("d"), F.col("outcome").alias("l")),
+        F.struct(F.lit("term").alias("d"), F.col("term").alias("l")),
+        F.when(F.col("serious_norm") == "serious",
+               F.struct(F.lit("serious_term").alias("d"), F.col("term").alias("l"))))
+    counts = (reactions.select(rid, F.explode(labels).alias("_x")).where(F.col("_x").isNotNull())
+              .groupBy(rid, F.col("_x.d").alias("d"), F.col("_x.l").alias("l"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    w = Window.partitionBy(rid, "d").orderBy(F.desc("n"), F.asc("l"))
+    ranked = counts.withColumn("_r", F.when(F.col("d") == "outcome", F.lit(0)).otherwise(
+        F.row_number().over(w)))
+    kept = ranked.where(F.col("_r") <= spec.top_k)
+    d = F.col("d")
+    return kept.groupBy(rid).agg(
+        F.collect_list(F.when(d == "outcome", F.struct(F.col("l").alias("label"), "n"))).alias(
+            "outcomes"),
+        F.collect_list(F.when(d == "term", F.struct(F.col("_r").alias("rank"),
+                                                    F.col("l").alias("term"), "n"))).alias("top"),
+        F.collect_list(F.when(d == "serious_term", F.struct(
+            F.col("_r").alias("rank"), F.col("l").alias("term"), "n"))).alias("top_serious"),
+    )
+
+
+def _with_deltas(months: Column) -> Column:
+    """array<struct<month, n>> sorted by month -> adds delta from the previous element."""
+    previous = F.concat(F.array(F.lit(None).cast("struct<month:string,n:bigint>")),
+                        F.slice(months, 1, F.greatest(F.size(months) - 1, F.lit(0))))
+    return F.zip_with(months, previous, lambda cur, prev: F.struct(
+        cur["month"].alias("month"), cur["n"].alias("n"),
+        (cur["n"] - F.coalesce(prev["n"], F.lit(0))).alias("delta")))
+
+
 def evidence_table(report_rows: DataFrame, cases: DataFrame, reactions: DataFrame,
                    spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     """Fifteen evidence rows per report of ``report_rows`` (report_id, fingerprint).
 
-    All statistics are first reduced to one wide row per report (small joins of per-report
-    aggregates), then unpivoted, so a report with no serious case, no date or no reaction
-    still gets every row.
+    All statistics are first reduced to one wide row per report -- one fused aggregation
+    over cases, one over reactions, joined to the report list -- then unpivoted, so a
+    report with no serious case, no date or no reaction still gets every row.
     """
     rid = spec.report_col
-    totals = M.case_totals(cases, report_rows, spec)
-    share = M.serious_share(totals, spec)
-    period = M.reporting_period(cases, report_rows, spec)
-
-    breakdowns = M.case_breakdowns(cases, spec).groupBy(rid).agg(*[
-        F.collect_list(F.when(F.col("dimension") == dim, F.struct("label", "n"))).alias(dim)
-        for dim, _ in M.CASE_DIMENSIONS
-    ])
-    outcomes = M.outcome_counts(reactions, spec).groupBy(rid).agg(
-        F.collect_list(F.struct(F.col("outcome").alias("label"),
-                                F.col("n_reactions").alias("n"))).alias("outcomes"))
-    top = M.top_reactions(reactions, spec).groupBy(rid).agg(
-        F.collect_list(F.struct("rank", "term", F.col("n_reactions").alias("n"))).alias("top"))
-    top_serious = M.top_serious_reactions(reactions, spec).groupBy(rid).agg(
-        F.collect_list(F.struct("rank", "term", F.col("n_reactions").alias("n"))).alias(
-            "top_serious"))
-    months = M.monthly_trend(cases, spec).groupBy(rid).agg(
-        F.collect_list(F.struct("month", F.col("n_cases").alias("n"), "delta")).alias("months"))
-
-    wide = report_rows.select(rid, "fingerprint")
-    for part in (totals, share, period, breakdowns, outcomes, top, top_serious, months):
-        wide = wide.join(part, rid, "left")
+    wide = (report_rows.select(rid, "fingerprint")
+            .join(_case_figures(cases, spec), rid, "left")
+            .join(_reaction_figures(reactions, spec), rid, "left"))
 
     def lst(c: str) -> Column:
         return F.coalesce(F.col(c), F.array())
 
+    def count(c: str) -> Column:
+        return D.fmt_count(F.coalesce(F.col(c), F.lit(0)))
+
+    pct = D.fmt_pct(D.pct_value(F.coalesce(F.col("serious_cases"), F.lit(0)),
+                                F.coalesce(F.col("total_cases"), F.lit(0))))
     values: dict[str, tuple[Column, str]] = {
-        "case.total_cases": (D.fmt_count(F.col("total_cases")), "metrics.case_totals"),
-        "case.serious_cases": (D.fmt_count(F.col("serious_cases")), "metrics.case_totals"),
-        "case.not_serious_cases": (D.fmt_count(F.col("not_serious_cases")),
-                                   "metrics.case_totals"),
-        "case.expedited_cases": (D.fmt_count(F.col("expedited_cases")), "metrics.case_totals"),
-        "case.serious_pct": (F.col("serious_pct_text"), "metrics.serious_share"),
-        "case.period_start": (F.col("period_start_text"), "metrics.reporting_period"),
-        "case.period_end": (F.col("period_end_text"), "metrics.reporting_period"),
+        "case.total_cases": (count("total_cases"), "metrics.case_totals"),
+        "case.serious_cases": (count("serious_cases"), "metrics.case_totals"),
+        "case.not_serious_cases": (count("not_serious_cases"), "metrics.case_totals"),
+        "case.expedited_cases": (count("expedited_cases"), "metrics.case_totals"),
+        "case.serious_pct": (pct, "metrics.serious_share"),
+        "case.period_start": (F.coalesce("_first_date", F.lit("unknown")),
+                              "metrics.reporting_period"),
+        "case.period_end": (F.coalesce("_last_date", F.lit("unknown")),
+                            "metrics.reporting_period"),
         "case.age_groups": (D.fmt_groups(lst("age_group")), "metrics.cases_by_age"),
         "case.sex": (D.fmt_groups(lst("sex")), "metrics.cases_by_sex"),
         "case.country": (D.fmt_groups(lst("country")), "metrics.cases_by_country"),
@@ -74,7 +144,8 @@ def evidence_table(report_rows: DataFrame, cases: DataFrame, reactions: DataFram
         "react.top_reactions": (D.fmt_ranked_pairs(lst("top")), "metrics.top_reactions"),
         "react.top_serious_reactions": (D.fmt_ranked_pairs(lst("top_serious")),
                                         "metrics.top_serious_reactions"),
-        "trend.monthly_cases": (D.fmt_months(lst("months")), "metrics.monthly_trend"),
+        "trend.monthly_cases": (D.fmt_months(_with_deltas(lst("_months"))),
+                                "metrics.monthly_trend"),
     }
     rows = [
         F.struct(F.lit(eid).alias("evidence_id"), value.alias("value"),

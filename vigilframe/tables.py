@@ -18,6 +18,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its input has fewer splits than
+    cores (a table stored as one large row group), so row-level work runs in parallel.
+    A table that already has enough splits is left alone, which is the case at scale."""
+    cores = max(df.sparkSession.sparkContext.defaultParallelism, 1)
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
