@@ -200,8 +200,7 @@ def reaction_table(listing: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataF
         spec.report_col,
         spec.order_col,
         spec.id_col,
-        "outcomes",
-        F.posexplode("terms").alias("pos", "term"),
+        F.posexplode(F.arrays_zip("terms", "outcomes")).alias("pos", "_r"),
         L.serious_norm(F.col("serious")).alias("serious_norm"),
         L.expedited_norm(F.col("fulfillexpeditecriteria")).alias("expedited_norm"),
         F.coalesce(L.resolved_country(F.col("occurcountry"),
@@ -210,8 +209,8 @@ def reaction_table(listing: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataF
         L.received_date(F.col("receivedate")).alias("received_date"),
     )
     return exploded.select(
-        spec.report_col, spec.order_col, "pos", spec.id_col, "term",
-        F.get(F.col("outcomes"), F.col("pos")).alias("outcome"),
+        spec.report_col, spec.order_col, "pos", spec.id_col,
+        F.col("_r.terms").alias("term"), F.col("_r.outcomes").alias("outcome"),
         "serious_norm", "expedited_norm", "country", "received_date",
     )
 
