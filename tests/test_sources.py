@@ -126,3 +126,17 @@ def test_report_text_round_trip(spark):
     a = [r.line for r in back if r.report_id == "A"]
     assert a == [f"line {i}" if i % 3 else "" for i in range(50)]
     assert [r.line for r in back if r.report_id == "B"] == ["first of B", "only line of B"]
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_write_reports_reads_back_every_text_in_order(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    nar = pd.read_parquet(os.path.join(tables, "narratives.parquet"))
+    nar = nar[nar.text.notna()].sort_values(["generated_at", "narrative_id"], kind="stable")
+    want: dict[str, list[str]] = {}
+    for r in nar.itertuples():
+        want.setdefault(r.report_id, []).extend(r.text.split("\n"))
+    got: dict[str, list[str]] = {}
+    for r in jobs.write_reports(spark, tables).orderBy("report_id", "line_no").collect():
+        got.setdefault(r.report_id, []).append(r.line)
+    assert got == want

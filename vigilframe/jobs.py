@@ -399,13 +399,16 @@ def report_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes narrative texts as stand-in report lines and reads them back."""
     texts = _narratives(spark, tables_dir).where(F.col("text").isNotNull())
-    pieces = texts.select(
-        "report_id", "generated_at", "narrative_id",
-        F.posexplode(F.split("text", "\n", -1)).alias("_pos", "line"))
-    key = (F.unix_micros("generated_at").cast("decimal(38,0)") * F.lit(10 ** 12)
-           + F.col("narrative_id").cast("decimal(38,0)") * F.lit(10 ** 6) + F.col("_pos"))
-    lines = pieces.select("report_id", F.lit(0).alias("block"), F.lit(0).alias("part"),
-                          key.alias("ord"), "line")
+    copies = texts.groupBy("report_id", "generated_at", "narrative_id", "text").agg(
+        F.count(F.lit(1)).alias("_copies"))
+    pieces = copies.select(
+        "report_id", "generated_at", "narrative_id", "text",
+        F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("_copy"),
+    ).select("report_id", "generated_at", "narrative_id", "_copy",
+             F.posexplode(F.split("text", "\n", -1)).alias("_pos", "line"))
+    lines = pieces.select(
+        "report_id", F.lit(0).alias("block"), F.lit(0).alias("part"),
+        F.struct("generated_at", "narrative_id", "_copy", "_pos").alias("ord"), "line")
     out = f"{_folder(spark, 'write_reports', tables_dir)}/reports"
     sinks.write_reports(lines, out)
     return sinks.read_reports(spark, out)

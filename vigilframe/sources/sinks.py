@@ -20,7 +20,8 @@ LINE_ORDER = ("block", "part", "ord")
 def write_reports(lines: DataFrame, out_dir: str, partitions: int | None = None,
                   spec: ReportSpec = DEFAULT_SPEC) -> None:
     """Writes ``lines`` (report_id, block, part, ord, line) as UTF-8 text, one folder
-    ``report_id=<id>`` per report, overwriting only those reports' folders."""
+    ``report_id=<id>`` per report, overwriting only those reports' folders. ``ord`` may be
+    any orderable type (a number, or a struct such as (time, id, position))."""
     n = partitions or max(lines.sparkSession.sparkContext.defaultParallelism, 1)
     keys = [spec.report_col, *LINE_ORDER]
     (
