@@ -159,7 +159,7 @@ def ranked_breakdowns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def case_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     cases = _cases(spark, tables_dir)
-    return M.case_listing(cases, M.case_reactions(cases, _reactions(spark, tables_dir)))
+    return M.case_listing(cases, M.case_reaction_lists(_reactions(spark, tables_dir)))
 
 
 # ------------------------------------------------------------------------------ evidence

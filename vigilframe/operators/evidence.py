@@ -188,17 +188,38 @@ def evidence_packets(evidence: DataFrame, report_specs: DataFrame | None,
                      sections: list[str] | None = None) -> DataFrame:
     """Per report and section: its declared evidence rows in order, plus the limitations.
 
-    A section without declared evidence gets one row with ord 0 and null evidence. Reports
-    are those of ``evidence``; limitations are the report's list, or [] when unknown.
+    ``evidence`` is the output of :func:`evidence_table` (every report has every id). Each
+    evidence row is expanded into the packet places that declare it -- a narrow explode,
+    no join -- and the report's first id also carries the rows of the sections that
+    declare no evidence (ord 0, null evidence). Limitations are the report's list, or []
+    when the report has no specification.
     """
     rid = spec.report_col
-    declared = (
-        evidence.select(rid).distinct()
-        .select(rid, _declared_rows(_declared(spec, sections)))
-        .select(rid, "_p.section", "_p.ord", "_p.evidence_id")
-    )
-    packets = declared.join(evidence.select(rid, "evidence_id", "value", "kind"),
-                            [rid, "evidence_id"], "left")
+    entries = _declared(spec, sections)
+    places: dict[str, list[tuple[str, int]]] = {}
+    for section, ord_, eid in entries:
+        if eid is not None:
+            places.setdefault(eid, []).append((section, ord_))
+    empty_sections = [s for s, _, eid in entries if eid is None]
+    anchor = next(iter(EVIDENCE_KINDS))
+    place = "struct<section:string,ord:int,has_value:boolean>"
+
+    def structs(items: list[tuple[str, int, bool]]) -> Column:
+        return F.array(*[F.struct(F.lit(s).alias("section"), F.lit(o).alias("ord"),
+                                  F.lit(v).alias("has_value")) for s, o, v in items]
+                       ).cast(f"array<{place}>")
+
+    lookup = F.create_map(*[x for eid, ps in places.items()
+                            for x in (F.lit(eid), structs([(s, o, True) for s, o in ps]))])
+    extra = structs([(s, 0, False) for s in empty_sections])
+    targets = F.concat(F.coalesce(lookup[F.col("evidence_id")], F.array().cast(f"array<{place}>")),
+                       F.when(F.col("evidence_id") == anchor, extra).otherwise(
+                           F.array().cast(f"array<{place}>")))
+    packets = evidence.select(rid, "evidence_id", "value", "kind",
+                              F.explode(targets).alias("_p")).select(
+        rid, "_p.section", F.col("_p.ord").alias("ord"),
+        *[F.when(F.col("_p.has_value"), F.col(c)).alias(c)
+          for c in ("evidence_id", "value", "kind")])
     lims = limitations_of(report_specs, spec)
     if lims is not None:
         packets = packets.join(lims, rid, "left")

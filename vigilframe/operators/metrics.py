@@ -165,9 +165,9 @@ def monthly_deltas(months: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFr
     )
 
 
-def case_reactions(cases: DataFrame, reactions: DataFrame,
-                   spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
-    """Per case: its distinct terms in first-seen order joined by '; ', and their number.
+def case_reaction_lists(reactions: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per case with at least one term: its distinct terms in first-seen order joined by
+    '; ', and their number.
 
     Terms are first reduced to one row per (case, term) holding the position of first
     sight, so the per-case list is bounded by the case's distinct terms, never by its raw
@@ -183,13 +183,22 @@ def case_reactions(cases: DataFrame, reactions: DataFrame,
     )
     lists = firsts.groupBy(spec.report_col, spec.id_col).agg(
         F.array_sort(F.collect_list(F.struct("_seen", "term"))).alias("_terms"))
+    return lists.select(
+        spec.report_col, spec.id_col,
+        F.array_join(F.transform("_terms", lambda x: x["term"]), "; ").alias("reactions"),
+        F.size("_terms").cast("bigint").alias("n_terms"),
+    )
+
+
+def case_reactions(cases: DataFrame, reactions: DataFrame,
+                   spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per case of ``cases``: its distinct terms in first-seen order ('' and 0 when none)."""
     joined = cases.select(spec.report_col, spec.id_col).join(
-        lists, [spec.report_col, spec.id_col], "left")
+        case_reaction_lists(reactions, spec), [spec.report_col, spec.id_col], "left")
     return joined.select(
         spec.report_col, spec.id_col,
-        F.coalesce(F.array_join(F.transform("_terms", lambda x: x["term"]), "; "),
-                   F.lit("")).alias("reactions"),
-        F.coalesce(F.size("_terms").cast("bigint"), _zero()).alias("n_terms"),
+        F.coalesce("reactions", F.lit("")).alias("reactions"),
+        F.coalesce("n_terms", _zero()).alias("n_terms"),
     )
 
 
@@ -207,7 +216,10 @@ def ranked_breakdowns(cases: DataFrame, reactions: DataFrame,
 
 def case_listing(cases: DataFrame, reactions_per_case: DataFrame,
                  spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
-    """One display row per case, numbered in first-seen order within its report."""
+    """One display row per case, numbered in first-seen order within its report.
+
+    ``reactions_per_case`` is :func:`case_reaction_lists` (cases without terms may be
+    absent); ``cases`` is read once."""
     joined = cases.join(reactions_per_case, [spec.report_col, spec.id_col], "left")
     numbered = blocked_ordinal(joined, [spec.report_col], "first_row_no", "ord")
     return numbered.select(

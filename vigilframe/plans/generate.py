@@ -131,8 +131,7 @@ def assemble(listing: DataFrame, report_specs: DataFrame, templates: DataFrame,
                                   RP.prompt_version(templates), generated_at, spec)
     period = M.reporting_period(prep.cases, written, spec)
     texts = RV.resolve_section_text(state, latest, report_specs, spec)
-    listing_rows = M.case_listing(prep.cases, M.case_reactions(prep.cases, prep.reactions, spec),
-                                  spec)
+    listing_rows = M.case_listing(prep.cases, M.case_reaction_lists(prep.reactions, spec), spec)
     lines = (
         RP.header_lines(written, report_specs, period, manifest, spec)
         .unionByName(RP.section_lines(written, texts, spec))
