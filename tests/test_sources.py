@@ -114,7 +114,8 @@ def test_rejects_fingerprints_and_ingestion(spark, small):
         assert prints[report].dataset_sha256 == want and prints[report].n_files == len(hashes)
 
 
-def test_report_text_round_trip(spark):
+def test_report_text_round_trip(spark, monkeypatch):
+    monkeypatch.setattr(sinks, "MAX_LINES_PER_FILE", 7)
     lines = spark.createDataFrame(
         [("A", 0, 0, i, f"line {i}" if i % 3 else "") for i in range(50)]
         + [("B", 1, 2, 7, "only line of B"), ("B", 0, 0, 1, "first of B")],

@@ -16,6 +16,9 @@ from vigilframe.operators.ranking import blocked_ordinal
 
 LINE_ORDER = ("block", "part", "ord")
 
+# Lines per written file; keeps every file far below the 2 GiB a whole-file read allows.
+MAX_LINES_PER_FILE = 200_000
+
 
 def write_reports(lines: DataFrame, out_dir: str, partitions: int | None = None,
                   spec: ReportSpec = DEFAULT_SPEC) -> None:
@@ -30,6 +33,7 @@ def write_reports(lines: DataFrame, out_dir: str, partitions: int | None = None,
         .select(spec.report_col, F.coalesce(F.col("line"), F.lit("")).alias("value"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", MAX_LINES_PER_FILE)
         .partitionBy(spec.report_col)
         .text(out_dir)
     )
@@ -38,16 +42,21 @@ def write_reports(lines: DataFrame, out_dir: str, partitions: int | None = None,
 def read_reports(spark: SparkSession, out_dir: str, spec: ReportSpec = DEFAULT_SPEC
                  ) -> DataFrame:
     """(report_id, line_no, line) read back from :func:`write_reports` output, numbered in
-    file order: part files by their part number, lines by position within the file."""
+    file order: files by task number then by the writer's file counter (``part-N-...cM``),
+    lines by position within the file."""
+    name = F.col("_metadata.file_name")
     files = spark.read.option("wholetext", "true").text(out_dir).select(
         spec.report_col,
-        F.regexp_extract(F.col("_metadata.file_name"), r"part-(\d+)", 1).cast("bigint").alias(
-            "_part"),
+        F.regexp_extract(name, r"part-(\d+)", 1).cast("decimal(38,0)").alias("_part"),
+        F.coalesce(F.regexp_extract(name, r"\.c(\d+)", 1).try_cast("decimal(38,0)"),
+                   F.lit(0).cast("decimal(38,0)")).alias("_file"),
         F.col("value"))
     lines = files.select(
-        spec.report_col, "_part",
+        spec.report_col, "_part", "_file",
         F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n", -1)).alias("_pos",
-                                                                                  "line"))
-    keyed = lines.withColumn("_key", F.col("_part") * F.lit(1 << 32) + F.col("_pos"))
-    numbered = blocked_ordinal(keyed, [spec.report_col], "_key", "line_no")
+                                                                                    "line"))
+    key = ((F.col("_part") * F.lit(1 << 20) + F.col("_file")) * F.lit(1 << 32)
+           + F.col("_pos")).cast("decimal(38,0)")
+    numbered = blocked_ordinal(lines.withColumn("_key", key), [spec.report_col], "_key",
+                               "line_no")
     return numbered.select(spec.report_col, "line_no", "line")
