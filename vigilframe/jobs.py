@@ -29,7 +29,7 @@ from vigilframe.plans import review as PR
 from vigilframe.sources import files as FS
 from vigilframe.sources import sinks
 from vigilframe.streaming import incremental as ST
-from vigilframe.tables import read_table, run_folder, spread
+from vigilframe.tables import TABLE_NAMES, input_signature, read_table, run_folder, spread
 
 
 def _listing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -325,9 +325,9 @@ def _now() -> str:
 
 
 def _folder(spark: SparkSession, job: str, tables_dir: str) -> str:
-    """Stored tables of a job live in the shared folder, one place per input folder, so a
-    rerun replaces or resumes them."""
-    return run_folder(spark, job, source=tables_dir)
+    """Stored tables of a job live in the shared folder, one place per input (folder and
+    table files), so a rerun over the same input replaces or resumes them."""
+    return run_folder(spark, job, source=input_signature(spark, tables_dir, TABLE_NAMES))
 
 
 def analyze_listing(spark: SparkSession, tables_dir: str) -> DataFrame:

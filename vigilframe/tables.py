@@ -42,6 +42,27 @@ def shared_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+# Version of the stored-state layouts; part of every state folder's name, so state written
+# by an older layout is never resumed.
+STATE_FORMAT = 1
+
+
+def input_signature(spark: SparkSession, tables_dir: str, tables: tuple[str, ...]) -> str:
+    """Folder, layout version and the size and modification time of each input table, so
+    that rewritten inputs get fresh state while an unchanged input resumes."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = [tables_dir.rstrip("/"), f"format={STATE_FORMAT}"]
+    for name in tables:
+        path = jvm.org.apache.hadoop.fs.Path(f"{tables_dir.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            summary = fs.getContentSummary(path)
+            status = fs.getFileStatus(path)
+            parts.append(f"{name}:{summary.getLength()}:{status.getModificationTime()}")
+    return "|".join(parts)
+
+
 def run_folder(spark: SparkSession, job: str, source: str | None = None) -> str:
     """A folder for one job's stored tables under the shared folder.
 
