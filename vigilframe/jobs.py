@@ -52,26 +52,32 @@ def _report_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalize_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per raw row: normalized seriousness and expedited flag."""
     return N.normalize_flags(_listing(spark, tables_dir))
 
 
 def resolve_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per raw row: occurrence country, else the reporter's country, and whether it fell back."""
     return N.resolve_country(_listing(spark, tables_dir))
 
 
 def parse_received_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per raw row: the YYYYMMDD received date as a date; bad or impossible dates are null."""
     return N.parse_received_date(_listing(spark, tables_dir))
 
 
 def age_in_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per raw row: onset age converted to years by its unit; unusable ages or units are null."""
     return N.age_in_years(_listing(spark, tables_dir))
 
 
 def age_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per raw row: age group 0-17, 18-64, 65-74, 75-84, 85+ or unknown."""
     return N.age_bucket(_listing(spark, tables_dir))
 
 
 def display_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report: display strings of its raw-row count, serious share and serious-value groups."""
     return M.display_values(_listing(spark, tables_dir))
 
 
@@ -79,26 +85,32 @@ def display_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedup_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole first raw row of every case (smallest row number), columns unchanged."""
     return N.dedup_cases(_listing(spark, tables_dir))
 
 
 def case_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per case from its first raw row, with normalized fields and its raw-row count."""
     return _cases(spark, tables_dir)
 
 
 def align_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per raw row: clean term and outcome lists, outcomes padded or cut to the terms."""
     return N.align_outcomes(_listing(spark, tables_dir))
 
 
 def reaction_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per reaction term of every raw row, with that row's flags, country and date."""
     return _reactions(spark, tables_dir)
 
 
 def rows_per_case(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per case: its raw-row count and first and last row numbers."""
     return N.rows_per_case(_listing(spark, tables_dir))
 
 
 def normalization_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report: row, case and reaction counters, padding, fallbacks and unknowns."""
     return N.normalization_audit(_listing(spark, tables_dir))
 
 
@@ -106,58 +118,72 @@ def normalization_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def case_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report: exact counts of all, serious, not serious and expedited cases."""
     return M.case_totals(_cases(spark, tables_dir), _report_ids(spark, tables_dir))
 
 
 def serious_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report: the serious share as a double and as its one-decimal display text."""
     return M.serious_share(case_totals(spark, tables_dir))
 
 
 def reporting_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report: first and last case received date, as dates and ISO text."""
     return M.reporting_period(_cases(spark, tables_dir), _report_ids(spark, tables_dir))
 
 
 def cases_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cases per age group and report."""
     return M.cases_by_age(_cases(spark, tables_dir))
 
 
 def cases_by_sex(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cases per lower-cased sex and report."""
     return M.cases_by_sex(_cases(spark, tables_dir))
 
 
 def cases_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cases per resolved country and report, values kept as written."""
     return M.cases_by_country(_cases(spark, tables_dir))
 
 
 def cases_by_reporter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cases per reporter qualification and report."""
     return M.cases_by_reporter(_cases(spark, tables_dir))
 
 
 def outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reaction rows per outcome and report, padded outcomes included."""
     return M.outcome_counts(_reactions(spark, tables_dir))
 
 
 def case_reactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per case: its distinct reaction terms in first-seen order as one display string."""
     return M.case_reactions(_cases(spark, tables_dir), _reactions(spark, tables_dir))
 
 
 def monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dated cases per month and report, with the change from the previous observed month."""
     return M.monthly_trend(_cases(spark, tables_dir))
 
 
 def top_reactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most frequent reaction terms per report, by reaction rows."""
     return M.top_reactions(_reactions(spark, tables_dir))
 
 
 def top_serious_reactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most frequent terms per report among reaction rows flagged serious."""
     return M.top_serious_reactions(_reactions(spark, tables_dir))
 
 
 def ranked_breakdowns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report's count tables in display order (count descending, then label)."""
     return M.ranked_breakdowns(_cases(spark, tables_dir), _reactions(spark, tables_dir))
 
 
 def case_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One display row per case, numbered in first-seen order within its report."""
     cases = _cases(spark, tables_dir)
     return M.case_listing(cases, M.case_reaction_lists(_reactions(spark, tables_dir)))
 
@@ -166,16 +192,19 @@ def case_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def evidence_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifteen evidence rows per report: display value, kind and provenance."""
     listing = _listing(spark, tables_dir)
     return E.evidence_table(M.reports(listing), N.case_table(listing), N.reaction_table(listing))
 
 
 def evidence_packets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report section: its declared evidence in order, with the report's limitations."""
     return E.evidence_packets(evidence_table(spark, tables_dir),
                               read_table(spark, tables_dir, "report_specs"))
 
 
 def missing_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declared (section, evidence id) pairs without computed evidence, per report."""
     return E.missing_evidence(read_table(spark, tables_dir, "report_specs"),
                               evidence_table(spark, tables_dir))
 
@@ -184,26 +213,32 @@ def missing_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_null_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error per report that has raw rows without a case id."""
     return Q.check_null_keys(_listing(spark, tables_dir))
 
 
 def check_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors for every out-of-domain value per report and column, with its row count."""
     return Q.check_domains(_listing(spark, tables_dir))
 
 
 def check_date_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error per report counting received dates that are not eight digits."""
     return Q.check_date_shape(_listing(spark, tables_dir))
 
 
 def check_token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warning per report counting rows whose term and outcome lists differ in length."""
     return Q.check_token_alignment(_listing(spark, tables_dir))
 
 
 def check_missing_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warnings per report counting rows without occurrence country or onset age."""
     return Q.check_missing_values(_listing(spark, tables_dir))
 
 
 def validate_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All findings per report plus a valid/invalid verdict row."""
     return Q.validate_listing(_listing(spark, tables_dir))
 
 
@@ -215,33 +250,40 @@ def _narratives(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored narrative: its distinct numeric tokens, the 15-day phrase masked."""
     return AU.extract_numbers(_narratives(spark, tables_dir))
 
 
 def numeric_grounding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored narrative: numbers not found in its section packet's evidence values."""
     return AU.numeric_grounding(_narratives(spark, tables_dir),
                                 evidence_packets(spark, tables_dir))
 
 
 def denial_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sentence of each stored narrative, marked when it denies that data exists."""
     return AU.denial_sentences(_narratives(spark, tables_dir))
 
 
 def unsupported_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claim findings in stored narratives: at most one per active rule pattern."""
     return AU.unsupported_claims(_narratives(spark, tables_dir),
                                  read_table(spark, tables_dir, "report_specs"))
 
 
 def grounding_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored narrative: pass only with no invented number and no unsupported claim."""
     return AU.grounding_verdict(numeric_grounding(spark, tables_dir),
                                 unsupported_claims(spark, tables_dir))
 
 
 def latest_narratives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current narrative of each report section among regenerations."""
     return AU.latest_narratives(_narratives(spark, tables_dir))
 
 
 def offenders_by_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claim findings of the current narratives, per report and rule."""
     return AU.offenders_by_rule(latest_narratives(spark, tables_dir),
                                 read_table(spark, tables_dir, "report_specs"))
 
@@ -254,22 +296,26 @@ def _specs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def review_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current review state of every specified report section, folded from the action log."""
     return RV.review_state(read_table(spark, tables_dir, "review_events"),
                            _specs(spark, tables_dir))
 
 
 def finalization_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report: whether every section has text and is approved or edited, and what blocks it."""
     return RV.finalization_gate(review_state(spark, tables_dir),
                                 latest_narratives(spark, tables_dir))
 
 
 def resolve_section_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The text each report section shows: reviewer edit, generated, draft or none."""
     return RV.resolve_section_text(review_state(spark, tables_dir),
                                    latest_narratives(spark, tables_dir),
                                    _specs(spark, tables_dir))
 
 
 def review_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report sections waiting for approval, with note, text presence and grounding result."""
     return RV.review_queue(review_state(spark, tables_dir), latest_narratives(spark, tables_dir),
                            grounding_verdict(spark, tables_dir))
 
@@ -278,11 +324,13 @@ def review_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def section_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """System and user prompt texts per report section, filled from the section packet."""
     return NR.section_prompts(evidence_packets(spark, tables_dir),
                               read_table(spark, tables_dir, "prompt_templates"))
 
 
 def narrate_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offline echo narration: each section's evidence table as its text."""
     return NR.narrate_sections(section_prompts(spark, tables_dir))
 
 
@@ -294,26 +342,32 @@ def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw cells of every readable landed CSV file."""
     return FS.scan_csv(_files(spark, tables_dir))
 
 
 def scan_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw cells of the first sheet of every readable landed workbook."""
     return FS.scan_workbooks(_files(spark, tables_dir))
 
 
 def dataset_fingerprint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report: the SHA-256 dataset hash of its landed files."""
     return FS.dataset_fingerprint(_files(spark, tables_dir))
 
 
 def check_structure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per parsed landed file: missing required columns, else an empty-file error."""
     return FS.check_structure(FS.file_status(FS.parse_files(_files(spark, tables_dir))))
 
 
 def file_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file: accepted or why not, its row count, hash and earlier duplicate."""
     return FS.file_rejects(_files(spark, tables_dir))
 
 
 def ingest_listing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listing rows of every accepted landed file, with file id, row order and hash."""
     return FS.ingest_listing_files(_files(spark, tables_dir))
 
 
@@ -331,16 +385,19 @@ def _folder(spark: SparkSession, job: str, tables_dir: str) -> str:
 
 
 def analyze_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Evidence rows of every valid report; findings, case, reaction and audit tables are stored."""
     return PA.analyze_listing(_listing(spark, tables_dir),
                               _folder(spark, "analyze_listing", tables_dir))
 
 
 def normalize_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores the case and reaction tables and returns the normalization audit counters."""
     return PA.normalize_listing(_listing(spark, tables_dir),
                                 _folder(spark, "normalize_listing", tables_dir))
 
 
 def narrate_and_audit_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Echo narration of every section of every valid report, stored, then audited."""
     return PG.narrate_and_audit_sections(
         _listing(spark, tables_dir), _specs(spark, tables_dir),
         read_table(spark, tables_dir, "prompt_templates"),
@@ -358,6 +415,7 @@ def figure_restating_generator(system: str, user: str) -> str:
 
 
 def narrate_sections_with_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Section narratives from a text generator over the prompts, with retries and errors."""
     return NR.narrate_with_model(section_prompts(spark, tables_dir), figure_restating_generator,
                                  "figure-restater")
 
@@ -372,16 +430,19 @@ def _assembled(spark: SparkSession, tables_dir: str, job: str) -> tuple[PG.Gener
 
 
 def report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ordered Markdown lines of every final or draft report."""
     return _assembled(spark, tables_dir, "report_lines")[0].lines
 
 
 def assemble_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the ordered report lines as one folder per report and reads them back."""
     run, out = _assembled(spark, tables_dir, "assemble_reports")
     sinks.write_reports(run.lines, f"{out}/reports")
     return sinks.read_reports(spark, f"{out}/reports")
 
 
 def generate_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The generate run: outcome per report; report files and manifests are written."""
     return PG.generate_reports(_listing(spark, tables_dir), _specs(spark, tables_dir),
                                read_table(spark, tables_dir, "prompt_templates"),
                                _narratives(spark, tables_dir),
@@ -390,6 +451,7 @@ def generate_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One lineage row per report: dataset hash, versions, model, time, evidence ids."""
     listing = _listing(spark, tables_dir)
     return RP.report_manifest(M.reports(listing), latest_narratives(spark, tables_dir),
                               RP.prompt_version(read_table(spark, tables_dir,
@@ -415,6 +477,7 @@ def write_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def record_review_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merges the action log into the stored review state (an upsert) and returns it."""
     return PR.record_review_actions(read_table(spark, tables_dir, "review_events"),
                                     _specs(spark, tables_dir),
                                     _folder(spark, "record_review_actions", tables_dir))
@@ -424,10 +487,12 @@ def record_review_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_case_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct cases per report and overall, with exact row counts."""
     return AP.approx_case_totals(_listing(spark, tables_dir))
 
 
 def approx_top_reactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated top reaction terms per report with a bounded overcount."""
     return AP.approx_top_reactions(_reactions(spark, tables_dir))
 
 
@@ -435,27 +500,32 @@ def approx_top_reactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_case_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The case table kept current from a stream of listing files."""
     return ST.streaming_case_table(spark, tables_dir, "line_listing.parquet",
                                    _folder(spark, "streaming_case_table", tables_dir))
 
 
 def streaming_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly case counts and deltas kept current from a stream of listing files."""
     return ST.streaming_monthly_trend(spark, tables_dir, "line_listing.parquet",
                                       _folder(spark, "streaming_monthly_trend", tables_dir))
 
 
 def streaming_review_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review state kept current from a stream of reviewer actions."""
     return ST.streaming_review_state(spark, tables_dir, "review_events.parquet",
                                      _specs(spark, tables_dir),
                                      _folder(spark, "streaming_review_state", tables_dir))
 
 
 def streaming_ingest_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed files ingested from a stream, each exactly once."""
     return ST.streaming_ingest_files(spark, tables_dir, "listing_files.parquet",
                                      _folder(spark, "streaming_ingest_files", tables_dir))
 
 
 def streaming_grounding_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Narratives audited as they are stored, from a stream."""
     return ST.streaming_grounding_audit(spark, tables_dir, "narratives.parquet",
                                         evidence_packets(spark, tables_dir),
                                         _specs(spark, tables_dir),
