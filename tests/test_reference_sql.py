@@ -34,6 +34,7 @@ CASES = [
     ("case_reactions", R.CASE_REACTIONS, None),
     ("case_listing", R.CASE_LISTING, None),
     ("ranked_breakdowns", R.RANKED_BREAKDOWNS, None),
+    ("reaction_outcome_matrix", R.REACTION_OUTCOME_MATRIX, None),
     ("display_values", R.DISPLAY_VALUES, None),
     ("evidence_table", R.EVIDENCE_TABLE_WITHOUT_PROVENANCE,
      ["report_id", "evidence_id", "value", "kind"]),

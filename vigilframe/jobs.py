@@ -177,6 +177,11 @@ def top_serious_reactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.top_serious_reactions(_reactions(spark, tables_dir))
 
 
+def reaction_outcome_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report: reaction rows per outcome for each of its ten most frequent terms."""
+    return M.reaction_outcome_matrix(_reactions(spark, tables_dir))
+
+
 def ranked_breakdowns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report's count tables in display order (count descending, then label)."""
     return M.ranked_breakdowns(_cases(spark, tables_dir), _reactions(spark, tables_dir))

@@ -145,6 +145,18 @@ def top_serious_reactions(reactions: DataFrame, spec: ReportSpec = DEFAULT_SPEC)
     return top_terms(reactions.where(F.col("serious_norm") == "serious"), spec.top_k, spec)
 
 
+def reaction_outcome_matrix(reactions: DataFrame, spec: ReportSpec = DEFAULT_SPEC
+                            ) -> DataFrame:
+    """For each report's top terms (as :func:`top_reactions`), reaction rows per outcome.
+
+    The top-term table has at most k rows per report, so its join with the reaction table
+    is a size-checked broadcast; the counts are one partial aggregation.
+    """
+    top = top_reactions(reactions, spec).select(spec.report_col, "term", "rank")
+    return reactions.join(top, [spec.report_col, "term"], "inner").groupBy(
+        spec.report_col, "rank", "term", "outcome").agg(F.count(F.lit(1)).alias("n_reactions"))
+
+
 def monthly_trend(cases: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     """Dated cases per calendar month, with the change from the previous observed month."""
     months = cases.where(F.col("received_date").isNotNull()).groupBy(

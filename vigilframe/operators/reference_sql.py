@@ -463,3 +463,8 @@ SELECT * FROM findings UNION ALL SELECT * FROM verdict"""
 ANALYZE_LISTING_WITHOUT_PROVENANCE = f"""WITH v AS ({VALIDATE_LISTING}), {_EVIDENCE_VALUES}
 SELECT e.report_id, e.evidence_id, e.value, e.kind FROM evidence e
 JOIN v ON v.report_id = e.report_id AND v."check" = 'verdict' AND v.value = 'valid'"""
+
+REACTION_OUTCOME_MATRIX = f"""WITH top AS ({TOP_REACTIONS}), {_REACTIONS}
+SELECT r.report_id, t.rank, r.term, r.outcome, CAST(count(*) AS BIGINT) AS n_reactions
+FROM reactions r JOIN top t ON t.report_id = r.report_id AND t.term = r.term
+GROUP BY ALL"""
