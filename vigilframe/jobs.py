@@ -188,8 +188,13 @@ def ranked_breakdowns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def case_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One display row per case, numbered in first-seen order within its report."""
-    cases = _cases(spark, tables_dir)
+    """One display row per case, numbered in first-seen order within its report.
+
+    The ordinal reads the case table twice (block counts, then numbering), so the table
+    is stored first and both reads are scans instead of two case aggregations.
+    """
+    cases = PA.store(_cases(spark, tables_dir),
+                     f"{_folder(spark, 'case_listing', tables_dir)}/cases")
     return M.case_listing(cases, M.case_reaction_lists(_reactions(spark, tables_dir)))
 
 
