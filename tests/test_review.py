@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime
 import os
-import tempfile
 
 import pytest
 from compare import assert_same
@@ -13,6 +12,7 @@ from vigilframe import jobs
 from vigilframe.operators import review as RV
 from vigilframe.operators import review_sql as RS
 from vigilframe.plans import review as PR
+from vigilframe.tables import run_folder
 
 SPECS = "report_id string, product_name string, limitations array<string>, allow_pending boolean"
 EVENTS = ("event_id bigint, report_id string, section string, seq bigint, action string, "
@@ -71,7 +71,7 @@ def test_seq_order_not_arrival_order(spark):
 def test_batches_in_any_split_and_replays_equal_one_run(spark, small):
     events = spark.read.parquet(os.path.join(small, "review_events.parquet"))
     specs = spark.read.parquet(os.path.join(small, "report_specs.parquet"))
-    root = tempfile.mkdtemp(prefix="review-state-")
+    root = run_folder(spark, "test_review_batches")
     cut = events.selectExpr("percentile_approx(unix_micros(received_at), 0.5) AS m").first().m
     late = events.where(f"unix_micros(received_at) > {cut}")
     early = events.where(f"unix_micros(received_at) <= {cut}")

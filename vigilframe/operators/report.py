@@ -240,8 +240,12 @@ def appendix_lines(ready: DataFrame, packets: DataFrame, evidence: DataFrame,
     titled = _explode_lines(judged, block, pos, F.array(
         F.concat(F.lit("### "), F.get(titles, pos - 1)), F.lit("")), spec)
     grounding = judged.select(rid, F.lit(block).alias("block"), pos.alias("part"),
-                              F.lit(_LAST).cast("bigint").alias("ord"),
-                              F.concat(F.lit("- Grounding: "), result).alias("line"))
+                              F.explode(F.array(
+                                  F.struct(F.lit(_LAST).cast("bigint").alias("ord"),
+                                           F.concat(F.lit("- Grounding: "), result).alias("line")),
+                                  F.struct(F.lit(_LAST + 1).cast("bigint").alias("ord"),
+                                           F.lit("").alias("line")))).alias("_g")
+                              ).select(rid, "block", "part", "_g.ord", "_g.line")
     return head.unionByName(titled).unionByName(items.select(*LINE_COLUMNS)).unionByName(
         grounding)
 
