@@ -256,7 +256,7 @@ def manifest_lines(ready: DataFrame, manifest: DataFrame, spec: ReportSpec = DEF
     block = len(spec.sections) + 3
     rows = manifest.join(ready.select(rid), rid, "left_semi")
     lines = F.concat(
-        F.array(F.lit(""), F.lit("## Manifest"), F.lit(""),
+        F.array(F.lit("## Manifest"), F.lit(""),
                 F.concat(F.lit("- Dataset SHA-256: "), F.col("dataset_sha256")),
                 F.concat(F.lit("- Analysis version: "), F.col("analysis_version")),
                 F.concat(F.lit("- Model: "), F.coalesce("model", F.lit("none"))),
