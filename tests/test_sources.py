@@ -64,10 +64,12 @@ def _workbook(rows: list[list[object]]) -> bytes:
 
 
 def test_workbook_numbers_text_and_gaps():
-    data = _workbook([["id", "date", "age"], [1001, 20250115.0, 37.5], ["x", None, "N/A"]])
+    data = _workbook([["id", "date", "age"], [1001, 20250115.0, 37.5], ["x", None, "N/A"],
+                      [2e21, "1e-05", 0.00001]])
     header, rows = cells.xlsx_rows(data)
     assert header == ["id", "date", "age"]
-    assert rows == [["1001", "20250115", "37.5"], ["x", None, None]]
+    assert rows == [["1001", "20250115", "37.5"], ["x", None, None],
+                    ["2000000000000000000000", "1e-05", "0.00001"]]
     with pytest.raises(cells.Unreadable):
         cells.xlsx_rows(data[: len(data) // 2])
 
