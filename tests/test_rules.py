@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import random
 
 import pytest
 from pyspark.sql import Window
@@ -80,3 +81,15 @@ def test_blocked_ordinal_equals_row_number(spark):
     got = blocked_ordinal(df, ["g"], "k", "ord", block=64)
     want = df.withColumn("ord", F.row_number().over(Window.partitionBy("g").orderBy("k")))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_token_split_equals_split_then_strip(spark):
+    rng = random.Random(11)
+    alphabet = ["a", "b", "é", " ", ",", ",", "\t", "\n", " ", "　"]
+    cells = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12)))
+             for _ in range(600)] + [None, "", ",", " , ", "a,,b"]
+    df = spark.createDataFrame([(i, c) for i, c in enumerate(cells)], "i int, v string")
+    got = {r.i: r.t for r in df.select("i", L.split_tokens(F.col("v")).alias("t")).collect()}
+    for i, c in enumerate(cells):
+        want = [p.strip() for p in (c or "").split(",")]
+        assert got[i] == [p for p in want if p], repr(c)
