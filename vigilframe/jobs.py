@@ -29,7 +29,14 @@ from vigilframe.plans import review as PR
 from vigilframe.sources import files as FS
 from vigilframe.sources import sinks
 from vigilframe.streaming import incremental as ST
-from vigilframe.tables import TABLE_NAMES, input_signature, read_table, run_folder, spread
+from vigilframe.tables import (
+    TABLE_NAMES,
+    has_shared_dir,
+    input_signature,
+    read_table,
+    run_folder,
+    spread,
+)
 
 
 def _listing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -191,10 +198,12 @@ def case_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One display row per case, numbered in first-seen order within its report.
 
     The ordinal reads the case table twice (block counts, then numbering), so the table
-    is stored first and both reads are scans instead of two case aggregations.
+    is stored first (when the session names a shared folder) and both reads are scans
+    instead of two case aggregations.
     """
-    cases = PA.store(_cases(spark, tables_dir),
-                     f"{_folder(spark, 'case_listing', tables_dir)}/cases")
+    cases = _cases(spark, tables_dir)
+    if has_shared_dir(spark):
+        cases = PA.store(cases, f"{_folder(spark, 'case_listing', tables_dir)}/cases")
     return M.case_listing(cases, M.case_reaction_lists(_reactions(spark, tables_dir)))
 
 

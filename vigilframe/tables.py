@@ -28,6 +28,12 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
+def has_shared_dir(spark: SparkSession) -> bool:
+    """Whether the session names a shared checkpoint folder."""
+    return bool(spark.conf.get("spark.checkpoint.dir", None)
+                or spark.sparkContext.getCheckpointDir())
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
