@@ -18,7 +18,7 @@ from vigilframe.config import DEFAULT_SPEC, ReportSpec
 from vigilframe.functions import listing as L
 
 # Raw columns the case table derives its fields from.
-_CASE_SOURCE_COLUMNS = (
+CASE_SOURCE_COLUMNS = (
     "serious",
     "fulfillexpeditecriteria",
     "patient_patientsex",
@@ -148,7 +148,7 @@ def case_table(listing: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame
     shuffled once, and only the nine raw columns the case fields need travel.
     """
     order = F.col(spec.order_col)
-    first = F.min_by(F.struct(order, *[F.col(c) for c in _CASE_SOURCE_COLUMNS]), order)
+    first = F.min_by(F.struct(order, *[F.col(c) for c in CASE_SOURCE_COLUMNS]), order)
     return (
         _keyed(listing, spec)
         .groupBy(spec.report_col, spec.id_col)
