@@ -9,10 +9,11 @@ import zipfile
 
 import pandas as pd
 import pytest
+from compare import assert_same
 
 from vigilframe import jobs
 from vigilframe.config import REQUIRED_COLUMNS
-from vigilframe.sources import cells, sinks
+from vigilframe.sources import cells, files_sql, sinks
 from vigilframe.tables import run_folder
 
 
@@ -143,3 +144,9 @@ def test_write_reports_reads_back_every_text_in_order(spark, request, folder):
     for r in jobs.write_reports(spark, tables).orderBy("report_id", "line_no").collect():
         got.setdefault(r.report_id, []).append(r.line)
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_dataset_fingerprint_matches_duckdb(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    assert_same(jobs.dataset_fingerprint(spark, tables), tables, files_sql.DATASET_FINGERPRINT)
