@@ -334,9 +334,16 @@ def resolve_section_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def review_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Report sections waiting for approval, with note, text presence and grounding result."""
-    return RV.review_queue(review_state(spark, tables_dir), latest_narratives(spark, tables_dir),
-                           grounding_verdict(spark, tables_dir))
+    """Report sections waiting for approval, with note, text presence and grounding result.
+
+    Only the current narrative of each section is audited."""
+    latest = latest_narratives(spark, tables_dir)
+    current = latest.select("narrative_id", "report_id", "section", "text")
+    specs = _specs(spark, tables_dir)
+    verdicts = AU.grounding_verdict(
+        AU.numeric_grounding(current, evidence_packets(spark, tables_dir)),
+        AU.unsupported_claims(current, specs))
+    return RV.review_queue(review_state(spark, tables_dir), latest, verdicts)
 
 
 # ----------------------------------------------------------------------------- narration
