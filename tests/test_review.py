@@ -105,3 +105,11 @@ def test_gate_and_shown_text(spark):
     assert shown[("R1", "trends")].source == "generated"
     assert shown[("R2", "trends")].source == "draft"
     assert shown[("R2", "trends")].body == "text"
+
+
+def test_queue_from_current_narratives_equals_full_audit(spark, odd):
+    full = RV.review_queue(jobs.review_state(spark, odd), jobs.latest_narratives(spark, odd),
+                           jobs.grounding_verdict(spark, odd))
+    got = jobs.review_queue(spark, odd)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, full.collect()))
+    assert {r.status for r in got.collect()} <= {"pending", "flagged"}
