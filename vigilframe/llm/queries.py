@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vigilframe.llm.bpe_codec import encode_and_decode
 from vigilframe.llm.compression_quality import score_quality
 from vigilframe.llm.licenses import scan_licenses
+from vigilframe.llm.source_mix import mix_sources
 from vigilframe.llm.token_counts import count_tokens
 from vigilframe.llm.vocabulary import Vocabulary, tokenizer_file
 
@@ -45,3 +46,8 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     coded = encode_and_decode(_table(spark, tables_dir, "documents"), Vocabulary.read(tokenizer_file("word_bpe_49k.json")))
     digest = lambda text: F.sha2(F.encode(text, "utf-8"), 256)
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), digest(F.concat_ws(" ", F.col("ids").cast("array<string>"))).alias("ids_sha256"), digest(F.col("decoded")).alias("decoded_sha256"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a mix of 1.5 times all documents takes from each document."""
+    return mix_sources(_table(spark, tables_dir, "documents"))

@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vigilframe.tables import run_folder
+
 #: Bytes of text that a Python task turns into lists and arrays at a time.
 SLICE_BYTES = 4_000_000
 
@@ -35,3 +37,10 @@ def lower_ascii(text: Column) -> Column:
     """``text`` with A-Z in lower case and everything else as it is."""
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     return F.translate(text, upper, upper.lower())
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a table in the shared folder and read back, which ends its lineage."""
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
