@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from vigilframe.llm.bpe_codec import encode_and_decode
 from vigilframe.llm.compression_quality import score_quality
 from vigilframe.llm.licenses import scan_licenses
+from vigilframe.llm.quality_rules import apply_quality_rules
+from vigilframe.llm.secret_ledger import scan_versions
 from vigilframe.llm.source_mix import mix_sources
 from vigilframe.llm.token_counts import count_tokens
 from vigilframe.llm.vocabulary import Vocabulary, tokenizer_file
+from vigilframe.tables import run_folder
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -51,3 +54,24 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix of 1.5 times all documents takes from each document."""
     return mix_sources(_table(spark, tables_dir, "documents"))
+
+
+def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document, scanned into a new ledger: counts, a digest of the basic kinds, and all spans."""
+    found = scan_versions(_table(spark, tables_dir, "documents"), run_folder(spark, "secret_ledger"))
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    number = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    basic = F.filter("spans", lambda s: s["kind"].isin("assign", "access", "hex"))
+    return found.select(
+        "doc_id", number("assign").alias("n_assign"), number("access").alias("n_access"), number("hex").alias("n_hex"),
+        F.sha2(written(basic), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def trusted_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids of the documents that are labelled as good."""
+    return _table(spark, tables_dir, "labels").where("quality = 1").select("doc_id")
+
+
+def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality measures and verdict of every document."""
+    return apply_quality_rules(_table(spark, tables_dir, "documents"), trusted_documents(spark, tables_dir))
