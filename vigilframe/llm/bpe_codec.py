@@ -106,7 +106,7 @@ def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "do
         special = {token: np.int32(i).tobytes() for token, i in vocabulary.special.items()}
         token_of = np.array([t for t, _ in sorted((vocabulary.tokens | vocabulary.special).items(), key=lambda x: x[1])], object)
         known = dict(special)
-        for doc_ids, texts, _ in text_slices(batches):
+        for rows, texts, _ in text_slices(batches):
             pieces = [cut(text) for text in texts]
             if len(known) > REMEMBERED:
                 known = dict(special)
@@ -120,6 +120,6 @@ def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "do
             offsets = np.cumsum([0, *map(len, coded)]).astype(np.int32)
             ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(coded)))
             decoded = pa.array([" ".join(token_of[c].tolist()) for c in coded], pa.string())
-            yield pa.RecordBatch.from_arrays([doc_ids, ids, decoded], ["doc_id", "ids", "decoded"])
+            yield pa.RecordBatch.from_arrays([rows.column(0), ids, decoded], ["doc_id", "ids", "decoded"])
 
     return id_and_text(docs, id_col, text_col).mapInArrow(encode, "doc_id long, ids array<int>, decoded string")

@@ -89,8 +89,8 @@ def score_quality(docs: DataFrame, labelled: DataFrame, per_label: int = 2000, d
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bad, good = map(_compressor, dictionaries)
-        for ids, texts, _ in text_slices(batches):
+        for rows, texts, _ in text_slices(batches):
             x = np.array([size_difference(text, good, bad) for text in texts])
-            yield pa.RecordBatch.from_arrays([ids, pa.array(1 / (1 + np.exp(-np.clip(_terms(x) @ weights, -30, 30))))], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(1 / (1 + np.exp(-np.clip(_terms(x) @ weights, -30, 30))))], ["doc_id", "score"])
 
     return texts.mapInArrow(score, "doc_id long, score double")

@@ -145,10 +145,10 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices
             return places, sorted((x for x in spans if x["cover"] >= least_cover), key=lambda x: (x["start"], x["end"], x["label"])), score
 
         kind = pa.list_(pa.struct([("label", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("cover", pa.float64())]))
-        for ids, texts, _ in text_slices(batches):
+        for rows, texts, _ in text_slices(batches):
             words = [licence_words(text) for text in texts]
             places, spans, scores = zip(*map(found, words), strict=True)
-            yield pa.RecordBatch.from_arrays([ids, pa.array([len(w) for w in words], pa.int64()), pa.array(places, kind), pa.array(spans, kind), pa.array(scores)],
+            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array([len(w) for w in words], pa.int64()), pa.array(places, kind), pa.array(spans, kind), pa.array(scores)],
                                              ["doc_id", "n_words", "places", "spans", "score"])
 
     return id_and_text(docs, id_col, text_col).mapInArrow(scan, f"doc_id long, n_words long, places {FOUND}, spans {FOUND}, score double")

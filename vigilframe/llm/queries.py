@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from vigilframe.llm.bpe_codec import encode_and_decode
 from vigilframe.llm.compression_quality import score_quality
+from vigilframe.llm.jaccard_join import jaccard_components
+from vigilframe.llm.lattice_links import link_embeddings
 from vigilframe.llm.licenses import scan_licenses
 from vigilframe.llm.quality_rules import apply_quality_rules
 from vigilframe.llm.secret_ledger import scan_versions
@@ -75,3 +77,13 @@ def trusted_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures and verdict of every document."""
     return apply_quality_rules(_table(spark, tables_dir, "documents"), trusted_documents(spark, tables_dir))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Component of near copies that each document belongs to."""
+    return jaccard_components(_table(spark, tables_dir, "documents"))
+
+
+def embedding_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate embeddings: links, component and whether each vector is kept."""
+    return link_embeddings(_table(spark, tables_dir, "embeddings"))

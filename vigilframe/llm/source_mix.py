@@ -148,3 +148,16 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     rest = F.col("quota") - rounds * F.col("words") - F.col("before_block") - F.col("before")
     taken = rounds * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest))
     return planned.select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"))
+
+
+def apply_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
+    """The documents that ``mix`` takes, once for each time, the last time only as many words as it takes.
+
+    ``docs`` has ``doc_id`` and ``text``, and ids that are not repeated; its columns stay as they are.
+    """
+    piece = r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"
+    first = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(piece), F.lit(0)), 1, F.greatest("mix_words", F.lit(0)).cast("int")), "")
+    shares = mix.where("taken > 0").select(
+        "doc_id", F.col("size").alias("mix_size"), F.explode(F.transform(F.sequence(F.lit(0), F.floor((F.col("taken") - 1) / F.col("size"))), lambda i: F.least("size", F.col("taken") - i * F.col("size")))).alias("mix_words"))
+    text = F.when(F.col("mix_words") < F.col("mix_size"), first).otherwise(F.col("text"))
+    return docs.join(shares, "doc_id").withColumn("text", text).select(docs.columns)

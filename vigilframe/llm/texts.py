@@ -21,15 +21,15 @@ def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(docs[id_col].cast("long").alias("doc_id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
 
 
-def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[str], np.ndarray]]:
-    """Ids, texts and byte lengths of consecutive rows, about ``SLICE_BYTES`` at a time."""
+def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str], np.ndarray]]:
+    """Consecutive rows of (id, text, ...), with their texts and the byte lengths of these, about ``SLICE_BYTES`` at a time."""
     for batch in batches:
-        ids, texts = batch.column(0), batch.column(1)
+        texts = batch.column(1)
         sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
         ends = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES, append=-1)) + 1
         start = 0
         for end in ends.tolist():
-            yield ids.slice(start, end - start), texts.slice(start, end - start).to_pylist(), sizes[start:end]
+            yield batch.slice(start, end - start), texts.slice(start, end - start).to_pylist(), sizes[start:end]
             start = end
 
 

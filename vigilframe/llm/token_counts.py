@@ -66,7 +66,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, limit: int = 512, id_c
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cut, split = vocabulary.cutter(PIECE), vocabulary.splitter()
         known = dict.fromkeys(vocabulary.special, 1)
-        for ids, texts, sizes in text_slices(batches):
+        for rows, texts, sizes in text_slices(batches):
             pieces = [cut(text) for text in texts]
             if len(known) > REMEMBERED:
                 known = dict.fromkeys(vocabulary.special, 1)
@@ -77,6 +77,6 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, limit: int = 512, id_c
                 per_piece = np.fromiter(map(len, words), np.int64, len(words))
                 known.update(zip(new, np.add.reduceat(counts, np.cumsum(per_piece) - per_piece).tolist(), strict=True))
             tokens = np.fromiter((sum(map(known.__getitem__, p)) for p in pieces), np.int64, len(pieces))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(sizes), pa.array(tokens), pa.array(tokens > limit)], ["doc_id", "n_bytes", "n_tokens", "over_limit"])
+            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(sizes), pa.array(tokens), pa.array(tokens > limit)], ["doc_id", "n_bytes", "n_tokens", "over_limit"])
 
     return id_and_text(docs, id_col, text_col).mapInArrow(count, "doc_id long, n_bytes long, n_tokens long, over_limit boolean")
