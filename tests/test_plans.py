@@ -113,15 +113,15 @@ def test_case_totals_estimate_within_bound(spark, small):
     assert est[None].rows == listing.count()
 
 
-@pytest.mark.parametrize("m", [1000, 3])
-def test_top_reaction_estimates_within_bound(spark, small, m):
+@pytest.mark.parametrize("tracked,error", [(10_000, 0.001), (1_000, 0.0035)])
+def test_top_reaction_estimates_within_bound(spark, small, tracked, error):
     reactions = N.reaction_table(read_table(spark, small, "line_listing")).repartition(5)
     exact = reactions.groupBy("report_id", "term").count().toPandas()
     totals = exact.groupby("report_id")["count"].sum()
-    got = AP.approx_top_reactions(reactions, m=m).toPandas()
+    got = AP.approx_top_reactions(reactions, tracked=tracked).toPandas()
     for rid, group in got.groupby("report_id"):
         counts = exact[exact.report_id == rid].set_index("term")["count"]
-        slack = totals[rid] / (m + 1)
+        slack = totals[rid] * error
         n10 = counts.sort_values(ascending=False).iloc[min(9, len(counts) - 1)]
         for r in group.itertuples():
             assert counts[r.term] <= r.n_est <= counts[r.term] + slack

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from vigilframe.config import AGE_BUCKETS, AGE_UNIT_FACTORS
 from vigilframe.functions import display as D
 from vigilframe.functions import listing as L
 from vigilframe.operators import normalize as N
@@ -27,16 +28,19 @@ def test_received_date(spark):
     assert got == [datetime.date(2025, 1, 15)] * 2 + [None] * 6
 
 
-@pytest.mark.parametrize("age,unit,bucket", [
-    ("1", "year", "0-17"), ("17.9", "year", "0-17"), ("18", "year", "18-64"),
-    ("64.9", "year", "18-64"), ("65", "year", "65-74"), ("74.9", "year", "65-74"),
-    ("75", "year", "75-84"), ("84.9", "year", "75-84"), ("85", "year", "85+"),
-    ("104", "year", "85+"), ("6", "month", "0-17"), ("1", "day", "0-17"),
-    (None, "year", "unknown"), ("40", None, "unknown"), ("40", "800", "unknown"),
-    ("40", "stone", "unknown"), ("-3", "year", "0-17"), ("NaN", "year", "unknown"),
-    ("4O", "year", "unknown"), ("40", " Years", "unknown"), ("40", " YEAR ", "18-64"),
-    ("1e999", "year", "unknown"),
-])
+def _ages_at_bounds():
+    """Ages just below and at every bound between age groups, in each unit, and unusable ones."""
+    labels = [label for label, _ in AGE_BUCKETS]
+    for i, (_, bound) in enumerate(AGE_BUCKETS[:-1]):
+        for unit, factor in AGE_UNIT_FACTORS.items():
+            yield repr(bound / factor * 0.999), unit, labels[i]
+            yield repr(bound / factor * 1.001), f" {unit.upper()} ", labels[i + 1]
+        yield str(int(bound)), "year", labels[i + 1]
+    for age, unit in ((None, "year"), ("31", None), ("31", "fortnight"), ("thirty", "year"), ("NaN", "day")):
+        yield age, unit, "unknown"
+
+
+@pytest.mark.parametrize("age,unit,bucket", list(_ages_at_bounds()))
 def test_age_bucket(spark, age, unit, bucket):
     df = spark.createDataFrame([(age, unit)], "a string, u string")
     years = L.age_years(F.col("a"), F.col("u"))

@@ -10,10 +10,11 @@ import zipfile
 import pandas as pd
 import pytest
 from compare import assert_same
+from pyspark.sql import functions as F
 
 from vigilframe import jobs
 from vigilframe.config import REQUIRED_COLUMNS
-from vigilframe.sources import cells, files_sql, sinks
+from vigilframe.sources import cells, files, files_sql, sinks
 from vigilframe.tables import run_folder
 
 
@@ -32,6 +33,11 @@ def test_csv_rejects():
     assert cells.csv_rows(b"a,b\n") == (["a", "b"], [])
 
 
+def test_csv_keeps_long_cells_and_lone_carriage_returns():
+    long = "x" * 200_000
+    assert cells.csv_rows(f"a,b\n{long},p\rq\r\n".encode()) == (["a", "b"], [[long, "p\rq"]])
+
+
 def _workbook(rows: list[list[object]]) -> bytes:
     strings: list[str] = []
     body = []
@@ -75,6 +81,21 @@ def test_workbook_numbers_text_and_gaps():
         cells.xlsx_rows(data[: len(data) // 2])
 
 
+def test_long_ids_and_rows_of_empty_text_in_workbooks():
+    _, rows = cells.xlsx_rows(_workbook([["id"], [9007199254740993], [""], ["z"]]))
+    assert rows == [["9007199254740993"], [None], ["z"]]
+
+
+def test_damaged_workbook_does_not_stop_the_others(spark):
+    good = _workbook([["id"], ["y"]])
+    # Deliberately damaged: the sheet no longer fits its checksum.
+    bad = _workbook([["id"], [7]]).replace(b"<v>7</v>", b"<v>9</v>")
+    rows = [(i, "R", f"/x/{i}.xlsx", len(c), bytearray(c)) for i, c in enumerate([bad, good])]
+    files_table = spark.createDataFrame(rows, "file_id long, report_id string, path string, length long, content binary")
+    assert [(r.file_id, r.value) for r in files.scan_workbooks(files_table).collect()] == [(1, "y")]
+    assert {r.file_id: r.reason for r in files.file_rejects(files_table).collect()}[0] == "unreadable"
+
+
 def test_scan_csv_equals_pandas(spark, small):
     files = pd.read_parquet(os.path.join(small, "listing_files.parquet"))
     want = set()
@@ -132,6 +153,21 @@ def test_report_text_round_trip(spark, monkeypatch):
     assert [r.line for r in back if r.report_id == "B"] == ["first of B", "only line of B"]
 
 
+def test_long_report_comes_back_in_order_from_several_splits(spark):
+    lines = spark.range(60_000).select(
+        F.lit("A").alias("report_id"), F.lit(0).alias("block"), F.lit(0).alias("part"), F.col("id").alias("ord"),
+        F.concat("id", F.when(F.col("id") % 7 == 0, F.lit("\r")).otherwise("")).alias("line"))
+    out = run_folder(spark, "test_long_report")
+    sinks.write_reports(lines, out, partitions=2)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50k")
+    try:
+        back = [r.line for r in sinks.read_reports(spark, out).orderBy("line_no").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert back == [f"{i}\r" if i % 7 == 0 else str(i) for i in range(60_000)]
+
+
 @pytest.mark.parametrize("folder", ["small", "odd"])
 def test_write_reports_reads_back_every_text_in_order(spark, request, folder):
     tables = request.getfixturevalue(folder)

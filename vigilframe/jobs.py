@@ -29,18 +29,11 @@ from vigilframe.plans import review as PR
 from vigilframe.sources import files as FS
 from vigilframe.sources import sinks
 from vigilframe.streaming import incremental as ST
-from vigilframe.tables import (
-    TABLE_NAMES,
-    has_shared_dir,
-    input_signature,
-    read_table,
-    run_folder,
-    spread,
-)
+from vigilframe.tables import has_shared_dir, read_table, run_folder, state_folder, watched
 
 
 def _listing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, "line_listing"))
+    return read_table(spark, tables_dir, "line_listing")
 
 
 def _cases(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -203,10 +196,20 @@ def case_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     cases = _cases(spark, tables_dir)
     if has_shared_dir(spark):
-        cases = PA.store(cases, f"{_folder(spark, 'case_listing', tables_dir)}/cases")
+        cases = PA.store(cases, f"{run_folder(spark, 'case_listing')}/cases")
     return M.case_listing(cases, M.case_reaction_lists(_reactions(spark, tables_dir)))
 
 
+def case_listing_paged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The case index of every report in pages of 25 cases."""
+    return M.case_listing_paged(case_listing(spark, tables_dir))
+
+
+def expedited_timeliness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expedited cases per report and month, and how many were loaded more than 15 days late."""
+    return M.expedited_timeliness(N.dedup_cases(_listing(spark, tables_dir)))
+
+
 # ------------------------------------------------------------------------------ evidence
 
 
@@ -265,7 +268,7 @@ def validate_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _narratives(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, "narratives"))
+    return read_table(spark, tables_dir, "narratives")
 
 
 def extract_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -404,22 +407,16 @@ def _now() -> str:
     return datetime.datetime.now(datetime.timezone.utc).replace(microsecond=0).isoformat()
 
 
-def _folder(spark: SparkSession, job: str, tables_dir: str) -> str:
-    """Stored tables of a job live in the shared folder, one place per input (folder and
-    table files), so a rerun over the same input replaces or resumes them."""
-    return run_folder(spark, job, source=input_signature(spark, tables_dir, TABLE_NAMES))
-
-
 def analyze_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Evidence rows of every valid report; findings, case, reaction and audit tables are stored."""
     return PA.analyze_listing(_listing(spark, tables_dir),
-                              _folder(spark, "analyze_listing", tables_dir))
+                              run_folder(spark, "analyze_listing"))
 
 
 def normalize_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stores the case and reaction tables and returns the normalization audit counters."""
     return PA.normalize_listing(_listing(spark, tables_dir),
-                                _folder(spark, "normalize_listing", tables_dir))
+                                run_folder(spark, "normalize_listing"))
 
 
 def narrate_and_audit_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -427,7 +424,7 @@ def narrate_and_audit_sections(spark: SparkSession, tables_dir: str) -> DataFram
     return PG.narrate_and_audit_sections(
         _listing(spark, tables_dir), _specs(spark, tables_dir),
         read_table(spark, tables_dir, "prompt_templates"),
-        _folder(spark, "narrate_and_audit_sections", tables_dir), _now())
+        run_folder(spark, "narrate_and_audit_sections"), _now())
 
 
 def figure_restating_generator(system: str, user: str) -> str:
@@ -447,7 +444,7 @@ def narrate_sections_with_model(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def _assembled(spark: SparkSession, tables_dir: str, job: str) -> tuple[PG.Generated, str]:
-    out = _folder(spark, job, tables_dir)
+    out = run_folder(spark, job)
     run = PG.assemble(_listing(spark, tables_dir), _specs(spark, tables_dir),
                       read_table(spark, tables_dir, "prompt_templates"),
                       _narratives(spark, tables_dir),
@@ -473,7 +470,7 @@ def generate_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
                                read_table(spark, tables_dir, "prompt_templates"),
                                _narratives(spark, tables_dir),
                                read_table(spark, tables_dir, "review_events"),
-                               _folder(spark, "generate_reports", tables_dir), _now())
+                               run_folder(spark, "generate_reports"), _now())
 
 
 def report_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -497,7 +494,7 @@ def write_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = pieces.select(
         "report_id", F.lit(0).alias("block"), F.lit(0).alias("part"),
         F.struct("generated_at", "narrative_id", "_copy", "_pos").alias("ord"), "line")
-    out = f"{_folder(spark, 'write_reports', tables_dir)}/reports"
+    out = f"{run_folder(spark, 'write_reports')}/reports"
     sinks.write_reports(lines, out)
     return sinks.read_reports(spark, out)
 
@@ -506,7 +503,7 @@ def record_review_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merges the action log into the stored review state (an upsert) and returns it."""
     return PR.record_review_actions(read_table(spark, tables_dir, "review_events"),
                                     _specs(spark, tables_dir),
-                                    _folder(spark, "record_review_actions", tables_dir))
+                                    state_folder(spark, "record_review_actions", tables_dir))
 
 
 # ------------------------------------------------------------------------ estimates
@@ -527,32 +524,32 @@ def approx_top_reactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def streaming_case_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The case table kept current from a stream of listing files."""
-    return ST.streaming_case_table(spark, tables_dir, "line_listing.parquet",
-                                   _folder(spark, "streaming_case_table", tables_dir))
+    return ST.streaming_case_table(spark, *watched(spark, tables_dir, "line_listing"),
+                                   state_folder(spark, "streaming_case_table", tables_dir))
 
 
 def streaming_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly case counts and deltas kept current from a stream of listing files."""
-    return ST.streaming_monthly_trend(spark, tables_dir, "line_listing.parquet",
-                                      _folder(spark, "streaming_monthly_trend", tables_dir))
+    return ST.streaming_monthly_trend(spark, *watched(spark, tables_dir, "line_listing"),
+                                      state_folder(spark, "streaming_monthly_trend", tables_dir))
 
 
 def streaming_review_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Review state kept current from a stream of reviewer actions."""
-    return ST.streaming_review_state(spark, tables_dir, "review_events.parquet",
+    return ST.streaming_review_state(spark, *watched(spark, tables_dir, "review_events"),
                                      _specs(spark, tables_dir),
-                                     _folder(spark, "streaming_review_state", tables_dir))
+                                     state_folder(spark, "streaming_review_state", tables_dir))
 
 
 def streaming_ingest_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed files ingested from a stream, each exactly once."""
-    return ST.streaming_ingest_files(spark, tables_dir, "listing_files.parquet",
-                                     _folder(spark, "streaming_ingest_files", tables_dir))
+    return ST.streaming_ingest_files(spark, *watched(spark, tables_dir, "listing_files"),
+                                     state_folder(spark, "streaming_ingest_files", tables_dir))
 
 
 def streaming_grounding_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Narratives audited as they are stored, from a stream."""
-    return ST.streaming_grounding_audit(spark, tables_dir, "narratives.parquet",
+    return ST.streaming_grounding_audit(spark, *watched(spark, tables_dir, "narratives"),
                                         evidence_packets(spark, tables_dir),
                                         _specs(spark, tables_dir),
-                                        _folder(spark, "streaming_grounding_audit", tables_dir))
+                                        state_folder(spark, "streaming_grounding_audit", tables_dir))

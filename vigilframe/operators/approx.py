@@ -1,22 +1,12 @@
 """Fast estimates for monitoring large listings before the exact run.
 
-``approx_case_totals`` uses HyperLogLog++ (``approx_count_distinct``) per report and for
-the whole table. ``approx_top_reactions`` keeps, per input partition and report, the
-``m`` most frequent terms with exact partition counts plus the partition's threshold (the
-count of the (m+1)-th term, an upper bound for every term it dropped). A term's estimate
-is its kept counts plus the thresholds of the partitions that dropped it, so
-
-    n <= n_est <= n + sum(thresholds) <= n + N / (m + 1),
-
-and with ``m = 1000`` every estimate is within 0.1% of the report's reaction rows. Only
-``m`` rows per (partition, report) are shuffled, whatever the vocabulary.
+``approx_case_totals`` uses HyperLogLog++ (``approx_count_distinct``) per report; a case belongs
+to one report, so the overall estimate is their sum. ``approx_top_reactions`` uses Spark's
+frequent-items sketch (``approx_top_k``), whose memory does not depend on the vocabulary.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,63 +16,21 @@ from vigilframe.config import DEFAULT_SPEC, ReportSpec
 def approx_case_totals(listing: DataFrame, rsd: float = 0.01,
                        spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     """Estimated distinct cases per report and overall, with exact raw row counts."""
-    keyed = listing.select(spec.report_col, spec.id_col)
-    per_report = keyed.groupBy(spec.report_col).agg(
+    rid = spec.report_col
+    per_report = listing.groupBy(rid).agg(
         F.approx_count_distinct(spec.id_col, rsd).cast("double").alias("cases_est"),
         F.count(F.lit(1)).alias("rows"))
-    pair = F.when(F.col(spec.id_col).isNotNull(),
-                  F.concat_ws("\u0000", spec.report_col, spec.id_col))
-    total = keyed.agg(F.approx_count_distinct(pair, rsd).cast("double").alias("cases_est"),
-                      F.count(F.lit(1)).alias("rows")).select(
-        F.lit(None).cast("string").alias(spec.report_col), "cases_est", "rows")
-    return per_report.unionByName(total)
-
-
-SUMMARY_SCHEMA = "report_id string, term string, n bigint, threshold bigint, kept boolean"
-
-
-def _partition_summaries(m: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = None
-        for pdf in batches:
-            c = pdf.groupby(["report_id", "term"], sort=False).size()
-            counts = c if counts is None else counts.add(c, fill_value=0)
-        if counts is None:
-            return
-        frame = counts.rename("n").reset_index()
-        frame["n"] = frame["n"].astype("int64")
-        frame = frame.sort_values(["report_id", "n", "term"], ascending=[True, False, True])
-        frame["_rank"] = frame.groupby("report_id", sort=False).cumcount()
-        cut = frame[frame["_rank"] == m].set_index("report_id")["n"]
-        kept = frame[frame["_rank"] < m].copy()
-        kept["threshold"] = kept["report_id"].map(cut).fillna(0).astype("int64")
-        kept["kept"] = True
-        yield kept[["report_id", "term", "n", "threshold", "kept"]]
-        marks = cut.rename("threshold").reset_index()
-        if len(marks):
-            marks["term"] = None
-            marks["n"] = 0
-            marks["kept"] = False
-            yield marks[["report_id", "term", "n", "threshold", "kept"]]
-
-    return summarize
+    both = F.array(F.col(rid), F.lit(None).cast("string"))
+    return per_report.select(F.explode(both).alias(rid), "cases_est", "rows").groupBy(rid).agg(
+        F.sum("cases_est").alias("cases_est"), F.sum("rows").alias("rows"))
 
 
-def approx_top_reactions(reactions: DataFrame, k: int = 10, m: int = 1000,
+def approx_top_reactions(reactions: DataFrame, k: int = 10, tracked: int = 10_000,
                          spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
-    """Up to k terms per report by estimated reaction rows (never below the exact count,
-    at most N/(m+1) above it)."""
+    """Up to k terms per report by estimated reaction rows, from a sketch of ``tracked`` items."""
     rid = spec.report_col
-    summaries = reactions.select(rid, "term").mapInPandas(_partition_summaries(m),
-                                                          SUMMARY_SCHEMA)
-    pruned = summaries.where("not kept").groupBy(rid).agg(
-        F.sum("threshold").alias("_all_thresholds"))
-    kept = summaries.where("kept").groupBy(rid, "term").agg(
-        F.sum("n").alias("_n"), F.sum("threshold").alias("_seen_thresholds"))
-    est = kept.join(pruned, rid, "left").select(
-        rid, "term",
-        (F.col("_n") + F.coalesce("_all_thresholds", F.lit(0)) - F.col("_seen_thresholds")
-         ).cast("double").alias("n_est"))
+    found = reactions.where(F.col("term").isNotNull()).groupBy(rid).agg(F.expr(f"approx_top_k(term, {k}, {tracked})").alias("top"))
+    est = found.select(rid, F.explode("top").alias("t")).select(
+        rid, F.col("t.item").alias("term"), F.col("t.count").cast("double").alias("n_est"))
     w = Window.partitionBy(rid).orderBy(F.desc("n_est"), F.asc("term"))
-    return est.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
-        rid, "rank", "term", "n_est")
+    return est.select(rid, F.row_number().over(w).alias("rank"), "term", "n_est")

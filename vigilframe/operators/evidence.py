@@ -81,9 +81,10 @@ def _reaction_figures(reactions: DataFrame, spec: ReportSpec) -> DataFrame:
               .groupBy(rid, F.col("_x.d").alias("d"), F.col("_x.l").alias("l"))
               .agg(F.count(F.lit(1)).alias("n")))
     w = Window.partitionBy(rid, "d").orderBy(F.desc("n"), F.asc("l"))
-    ranked = counts.withColumn("_r", F.when(F.col("d") == "outcome", F.lit(0)).otherwise(
-        F.row_number().over(w)))
-    kept = ranked.where(F.col("_r") <= spec.top_k)
+    # Only terms are ranked, so each task keeps the first few of its terms before the shuffle.
+    top = counts.where("d <> 'outcome'").withColumn("_r", F.row_number().over(w)).where(
+        F.col("_r") <= spec.top_k)
+    kept = top.unionByName(counts.where("d = 'outcome'").withColumn("_r", F.lit(0)))
     d = F.col("d")
     return kept.groupBy(rid).agg(
         F.collect_list(F.when(d == "outcome", F.struct(F.col("l").alias("label"), "n"))).alias(

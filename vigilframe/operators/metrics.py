@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from vigilframe.config import DEFAULT_SPEC, ReportSpec
 from vigilframe.functions import display as D
+from vigilframe.functions import listing as L
 from vigilframe.operators.ranking import blocked_ordinal
 
 
@@ -261,3 +262,25 @@ def display_values(listing: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataF
         D.fmt_pct(D.pct_value(F.col("serious"), F.col("rows"))).alias("pct_text"),
         D.fmt_groups(F.col("_groups")).alias("groups_text"),
     )
+
+
+def case_listing_paged(listed: DataFrame, page_size: int = 25, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """The rows of ``case_listing`` with the page of the report's case index that each stands on."""
+    rid, at = spec.report_col, F.col("ord") - 1
+    pages = listed.groupBy(rid).agg(F.ceil(F.count("*") / page_size).alias("n_pages"))
+    return listed.join(pages, rid).select(
+        rid, (F.floor(at / page_size) + 1).alias("page"), (at % page_size + 1).cast("int").alias("pos"),
+        "n_pages", *[c for c in listed.columns if c != rid])
+
+
+def expedited_timeliness(first_rows: DataFrame, days: int = 15, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Expedited cases per report and month of receipt, and those loaded more than ``days`` days later.
+
+    ``first_rows`` has the first raw row of each case. Load dates are calendar dates in UTC.
+    """
+    received = L.received_date(F.col("receivedate"))
+    loaded = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("loaded_at").cast("timestamp")) / 86_400).cast("int"))
+    cases = first_rows.where(L.expedited_norm(F.col("fulfillexpeditecriteria")) == "yes").select(
+        spec.report_col, received.alias("received"), loaded.alias("loaded")).where("received IS NOT NULL")
+    return cases.groupBy(spec.report_col, F.date_format("received", "yyyy-MM").alias("month")).agg(
+        F.count("*").alias("n_expedited"), F.count_if(F.date_diff("loaded", "received") > days).alias("n_late"))

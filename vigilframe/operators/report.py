@@ -130,11 +130,10 @@ def section_lines(ready: DataFrame, texts: DataFrame, spec: ReportSpec = DEFAULT
     pos = F.array_position(names, F.col("section")).cast("int")
     body = F.coalesce(F.get(fixed, pos - 1), F.col("body"), F.lit(""))
     banner = F.when(F.col("source") == "draft", F.array(
-        F.concat(F.lit("> **Review required:** this section has status '"), F.col("status"),
-                 F.lit("'; the draft below is not final.")), F.lit(""))).otherwise(
+        F.concat(F.lit("> source: draft | status: "), F.col("status")), F.lit(""))).otherwise(
         F.array().cast("array<string>"))
     marker = F.when(F.col("source") == "reviewer", F.array(
-        F.lit(""), F.lit("> *Edited by a reviewer; replaces the generated text.*"))).otherwise(
+        F.lit(""), F.concat(F.lit("> source: reviewer | status: "), F.col("status")))).otherwise(
         F.array().cast("array<string>"))
     lines = F.concat(
         F.array(F.concat(F.lit("## "), pos.cast("string"), F.lit(". "),

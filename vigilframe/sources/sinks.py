@@ -8,15 +8,14 @@ Only the folders of the reports being written are replaced on a rerun.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigilframe.config import DEFAULT_SPEC, ReportSpec
-from vigilframe.operators.ranking import blocked_ordinal
 
 LINE_ORDER = ("block", "part", "ord")
 
-# Lines per written file; keeps every file far below the 2 GiB a whole-file read allows.
+# Lines per written file, so that a long report can be read by several tasks.
 MAX_LINES_PER_FILE = 200_000
 
 
@@ -43,20 +42,17 @@ def read_reports(spark: SparkSession, out_dir: str, spec: ReportSpec = DEFAULT_S
                  ) -> DataFrame:
     """(report_id, line_no, line) read back from :func:`write_reports` output, numbered in
     file order: files by task number then by the writer's file counter (``part-N-...cM``),
-    lines by position within the file."""
+    lines by the block of the file that they were read in and by position within it."""
     name = F.col("_metadata.file_name")
-    files = spark.read.option("wholetext", "true").text(out_dir).select(
-        spec.report_col,
-        F.regexp_extract(name, r"part-(\d+)", 1).cast("decimal(38,0)").alias("_part"),
-        F.coalesce(F.regexp_extract(name, r"\.c(\d+)", 1).try_cast("decimal(38,0)"),
-                   F.lit(0).cast("decimal(38,0)")).alias("_file"),
-        F.col("value"))
-    lines = files.select(
-        spec.report_col, "_part", "_file",
-        F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n", -1)).alias("_pos",
-                                                                                    "line"))
-    key = ((F.col("_part") * F.lit(1 << 20) + F.col("_file")) * F.lit(1 << 32)
-           + F.col("_pos")).cast("decimal(38,0)")
-    numbered = blocked_ordinal(lines.withColumn("_key", key), [spec.report_col], "_key",
-                               "line_no")
-    return numbered.select(spec.report_col, "line_no", "line")
+    number = lambda pattern: F.coalesce(F.regexp_extract(name, pattern, 1).try_cast("bigint"), F.lit(0))
+    block = F.struct(number(r"part-(\d+)").alias("part"), number(r"\.c(\d+)").alias("file"),
+                     F.col("_metadata.file_block_start").alias("start"))
+    rid = spec.report_col
+    lines = spark.read.text(out_dir, lineSep="\n").select(
+        rid, F.col("value").alias("line"), block.alias("_block"), F.monotonically_increasing_id().alias("_at"))
+    earlier = Window.partitionBy(rid).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = lines.groupBy(rid, "_block").agg(F.count("*").alias("_n")).select(
+        rid, "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy(rid, "_block").orderBy("_at")
+    return lines.withColumn("_no", F.row_number().over(within)).join(offsets, [rid, "_block"]).select(
+        rid, (F.col("_before") + F.col("_no")).alias("line_no"), "line")

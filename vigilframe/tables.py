@@ -7,25 +7,19 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLE_NAMES = (
-    "line_listing", "listing_files", "narratives", "review_events", "report_specs",
-    "prompt_templates",
-)
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A Parquet table ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when its input has fewer splits than
-    cores (a table stored as one large row group), so row-level work runs in parallel.
-    A table that already has enough splits is left alone, which is the case at scale."""
-    cores = max(df.sparkSession.sparkContext.defaultParallelism, 1)
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+def watched(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file name pattern by which a stream finds a table's files: the table's own
+    folder, or the folder that holds it if it is a single file."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(path).isDirectory():
+        return path.toString(), "*.parquet"
+    return tables_dir, f"{name}.parquet"
 
 
 def has_shared_dir(spark: SparkSession) -> bool:
@@ -50,30 +44,24 @@ def shared_dir(spark: SparkSession) -> str:
 
 # Version of the stored-state layouts; part of every state folder's name, so state written
 # by an older layout is never resumed.
-STATE_FORMAT = 2
+STATE_FORMAT = 3
 
 
-def input_signature(spark: SparkSession, tables_dir: str, tables: tuple[str, ...]) -> str:
-    """Folder, layout version and the size and modification time of each input table, so
-    that rewritten inputs get fresh state while an unchanged input resumes."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = [tables_dir.rstrip("/"), f"format={STATE_FORMAT}"]
-    for name in tables:
-        path = jvm.org.apache.hadoop.fs.Path(f"{tables_dir.rstrip('/')}/{name}.parquet")
-        fs = path.getFileSystem(conf)
-        if fs.exists(path):
-            summary = fs.getContentSummary(path)
-            status = fs.getFileStatus(path)
-            parts.append(f"{name}:{summary.getLength()}:{status.getModificationTime()}")
-    return "|".join(parts)
+def state_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """The folder of a job's lasting state for one source folder, whatever its tables hold by now.
+
+    A rerun continues from it. To build the state anew, set ``vigilframe.state.name`` to a name
+    that was not used before.
+    """
+    name = spark.conf.get("vigilframe.state.name", "")
+    return run_folder(spark, job, source=f"{tables_dir.rstrip('/')}|{STATE_FORMAT}|{name}")
 
 
 def run_folder(spark: SparkSession, job: str, source: str | None = None) -> str:
     """A folder for one job's stored tables under the shared folder.
 
-    With ``source`` the folder is stable for that input, so a rerun resumes from its saved
-    progress; without it each call gets a fresh folder.
+    With ``source`` the folder is the same for equal sources; without it each call gets a
+    fresh folder.
     """
     tag = (hashlib.sha256(source.encode("utf-8")).hexdigest()[:16] if source is not None
            else uuid.uuid4().hex)
