@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from vigilframe import jobs
 from vigilframe.operators import metrics as M
+from vigilframe.operators import narrate as NR
 from vigilframe.operators import normalize as N
+from vigilframe.operators import quality as Q
 from vigilframe.tables import read_table
 
 JVM_ONLY = ["case_table", "reaction_table", "case_listing", "evidence_table", "evidence_packets",
@@ -19,20 +21,29 @@ JVM_ONLY = ["case_table", "reaction_table", "case_listing", "evidence_table", "e
             "finalization_gate", "section_prompts", "narrate_sections"]
 
 
+def _job(spark, tables, name):
+    """The job's result, before it is stored where the job stores it."""
+    if name == "validate_listing":
+        return Q.validate_listing(read_table(spark, tables, "line_listing"))
+    if name == "narrate_sections":
+        return NR.narrate_sections(jobs.section_prompts(spark, tables))
+    return getattr(jobs, name)(spark, tables)
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("name", JVM_ONLY)
 def test_no_python_in_plan(spark, small, name):
-    plan = _plan(getattr(jobs, name)(spark, small))
+    plan = _plan(_job(spark, small, name))
     assert not re.search(r"BatchEvalPython|ArrowEvalPython|MapInPandas|FlatMapGroupsInPandas",
                          plan)
 
 
 @pytest.mark.parametrize("name", JVM_ONLY)
 def test_no_unpartitioned_window(spark, small, name):
-    plan = _plan(getattr(jobs, name)(spark, small))
+    plan = _plan(_job(spark, small, name))
     for line in plan.splitlines():
         if re.search(r"\bWindow \[", line):
             spec = line.split("], [", 1)[1] if "], [" in line else ""

@@ -47,6 +47,16 @@ def test_prompts_fill_every_slot(spark, small):
     assert all(p.period_start == "not supplied" for p in trends)
 
 
+def test_unknown_slot_is_an_error_of_its_section(spark, small):
+    templates = read_table(spark, small, "prompt_templates").withColumn("body", F.when(
+        F.col("section") == "trends", F.concat("body", F.lit(" {no_such_slot}"))).otherwise(F.col("body")))
+    packets = PA.store(jobs.evidence_packets(spark, small), f"{run_folder(spark, 'test_slots')}/packets")
+    told = NR.narrate_sections(NR.section_prompts(packets, templates)).collect()
+    assert len(told) == packets.select("report_id", "section").distinct().count()
+    for r in told:
+        assert (r.text is None) == (r.error is not None) == (r.section == "trends")
+
+
 def test_template_substitution_is_single_pass(spark):
     df = spark.createDataFrame([("a {title} b {rules}",)], "body string")
     values = F.create_map(F.lit("{title}"), F.lit("{rules}"), F.lit("{rules}"), F.lit("R"))

@@ -25,6 +25,7 @@ from vigilframe.operators import report as RP
 from vigilframe.operators import review as RV
 from vigilframe.plans import analyze as PA
 from vigilframe.plans import generate as PG
+from vigilframe.plans import ingest as PI
 from vigilframe.plans import review as PR
 from vigilframe.sources import files as FS
 from vigilframe.sources import sinks
@@ -260,8 +261,8 @@ def check_missing_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All findings per report plus a valid/invalid verdict row."""
-    return Q.validate_listing(_listing(spark, tables_dir))
+    """All findings per report plus a valid/invalid verdict row, stored as a table."""
+    return PA.store(Q.validate_listing(_listing(spark, tables_dir)), f"{run_folder(spark, 'validate_listing')}/findings")
 
 
 # -------------------------------------------------------------------------- text audit
@@ -359,8 +360,9 @@ def section_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def narrate_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Offline echo narration: each section's evidence table as its text."""
-    return NR.narrate_sections(section_prompts(spark, tables_dir))
+    """Offline echo narration: each section's evidence table as its text, stored for later audits."""
+    return PA.store(NR.narrate_sections(section_prompts(spark, tables_dir)),
+                    f"{run_folder(spark, 'narrate_sections')}/narratives")
 
 
 # ------------------------------------------------------------------------- landed files
@@ -396,8 +398,19 @@ def file_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_listing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Listing rows of every accepted landed file, with file id, row order and hash."""
-    return FS.ingest_listing_files(_files(spark, tables_dir))
+    """Loads the landed files not loaded before; returns the rows of all accepted ones so far."""
+    root = state_folder(spark, "landed_files", tables_dir)
+    PI.load_files(_files(spark, tables_dir), root, run_folder(spark, "ingest_listing_files"))
+    return PI.loaded_rows(spark, root).drop(DEFAULT_SPEC.order_col, *DEFAULT_SPEC.flag_columns)
+
+
+def reports_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From landed files to finished reports: new files are loaded, then every ready report is written."""
+    return PI.reports_from_files(
+        _files(spark, tables_dir), _specs(spark, tables_dir), read_table(spark, tables_dir, "prompt_templates"),
+        _narratives(spark, tables_dir), read_table(spark, tables_dir, "review_events"),
+        state_folder(spark, "landed_files", tables_dir), state_folder(spark, "review_state", tables_dir),
+        run_folder(spark, "reports_from_files"), _now())
 
 
 # ---------------------------------------------------------------------------- full runs
@@ -470,7 +483,8 @@ def generate_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
                                read_table(spark, tables_dir, "prompt_templates"),
                                _narratives(spark, tables_dir),
                                read_table(spark, tables_dir, "review_events"),
-                               run_folder(spark, "generate_reports"), _now())
+                               run_folder(spark, "generate_reports"), _now(),
+                               review_root=state_folder(spark, "review_state", tables_dir))
 
 
 def report_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -503,7 +517,7 @@ def record_review_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merges the action log into the stored review state (an upsert) and returns it."""
     return PR.record_review_actions(read_table(spark, tables_dir, "review_events"),
                                     _specs(spark, tables_dir),
-                                    state_folder(spark, "record_review_actions", tables_dir))
+                                    state_folder(spark, "review_state", tables_dir))
 
 
 # ------------------------------------------------------------------------ estimates
@@ -550,6 +564,7 @@ def streaming_ingest_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def streaming_grounding_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Narratives audited as they are stored, from a stream."""
     return ST.streaming_grounding_audit(spark, *watched(spark, tables_dir, "narratives"),
-                                        evidence_packets(spark, tables_dir),
+                                        PA.store(evidence_packets(spark, tables_dir),
+                                                 f"{run_folder(spark, 'streaming_grounding_audit')}/packets"),
                                         _specs(spark, tables_dir),
                                         state_folder(spark, "streaming_grounding_audit", tables_dir))

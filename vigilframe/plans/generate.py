@@ -20,6 +20,7 @@ from vigilframe.operators import narrate as NR
 from vigilframe.operators import normalize as N
 from vigilframe.operators import report as RP
 from vigilframe.operators import review as RV
+from vigilframe.plans import review as PR
 from vigilframe.plans.analyze import store, validated
 from vigilframe.sources import sinks
 
@@ -37,9 +38,15 @@ class Prepared:
 
 
 def prepare(listing: DataFrame, report_specs: DataFrame, out_dir: str,
-            spec: ReportSpec = DEFAULT_SPEC) -> Prepared:
+            spec: ReportSpec = DEFAULT_SPEC, dataset_hashes: DataFrame | None = None) -> Prepared:
+    """``dataset_hashes`` (report_id, dataset_sha256) name the landed files behind the listing in
+    all provenance; without them a fingerprint of the rows does."""
     findings, kept = validated(listing, out_dir, spec)
-    reports = store(M.reports(kept, spec), f"{out_dir}/reports")
+    reports = M.reports(kept, spec)
+    if dataset_hashes is not None:
+        reports = reports.drop("fingerprint").join(
+            dataset_hashes.select(spec.report_col, F.col("dataset_sha256").alias("fingerprint")), spec.report_col, "left")
+    reports = store(reports, f"{out_dir}/listed_reports")
     cases = store(N.case_table(kept, spec), f"{out_dir}/cases")
     reactions = store(N.reaction_table(kept, spec), f"{out_dir}/reactions")
     evidence = store(E.evidence_table(reports, cases, reactions, spec), f"{out_dir}/evidence")
@@ -95,15 +102,22 @@ class Generated:
 
 def assemble(listing: DataFrame, report_specs: DataFrame, templates: DataFrame,
              narratives: DataFrame, events: DataFrame, out_dir: str, generated_at: str,
-             spec: ReportSpec = DEFAULT_SPEC) -> Generated:
+             spec: ReportSpec = DEFAULT_SPEC, dataset_hashes: DataFrame | None = None,
+             review_root: str | None = None) -> Generated:
     """Outcome per report, the ordered lines of every final or draft report and the
-    manifest of those reports (nothing is written to the report folders yet)."""
+    manifest of those reports (nothing is written to the report folders yet).
+
+    With ``review_root``, the review state saved there takes in ``events`` and is saved again.
+    Count tables are stored before they become lines, since a table's heading, body and end
+    each read it.
+    """
     rid = spec.report_col
-    prep = prepare(listing, report_specs, out_dir, spec)
+    prep = prepare(listing, report_specs, out_dir, spec, dataset_hashes)
     latest = store(AU.latest_narratives(narratives, spec), f"{out_dir}/latest_narratives")
     verdicts = audit_narratives(latest.select("narrative_id", rid, "section", "text"),
                                 prep.packets, report_specs, out_dir, spec)
-    state = store(RV.review_state(events, report_specs, spec), f"{out_dir}/review_state")
+    state = store(RV.review_state(events, report_specs, spec) if review_root is None
+                  else PR.record_review_actions(events, report_specs, review_root, spec), f"{out_dir}/review_state")
     gate = RV.finalization_gate(state, latest, spec)
 
     listed = listing.select(rid).distinct()
@@ -127,18 +141,20 @@ def assemble(listing: DataFrame, report_specs: DataFrame, templates: DataFrame,
     ), f"{out_dir}/outcomes")
 
     written = outcomes.where(F.col("outcome").isin("final", "draft")).select(rid, "outcome")
-    manifest = RP.report_manifest(prep.reports.join(written, rid, "left_semi"), latest,
-                                  RP.prompt_version(templates), generated_at, spec)
+    manifest = store(RP.report_manifest(prep.reports.join(written, rid, "left_semi"), latest,
+                                        RP.prompt_version(templates), generated_at, spec, dataset_hashes),
+                     f"{out_dir}/manifest")
     period = M.reporting_period(prep.cases, written, spec)
     texts = RV.resolve_section_text(state, latest, report_specs, spec)
     listing_rows = M.case_listing(prep.cases, M.case_reaction_lists(prep.reactions, spec), spec)
     lines = (
         RP.header_lines(written, report_specs, period, manifest, spec)
         .unionByName(RP.section_lines(written, texts, spec))
-        .unionByName(RP.table_lines(written, M.ranked_breakdowns(prep.cases, prep.reactions, spec),
-                                    M.top_reactions(prep.reactions, spec),
-                                    M.top_serious_reactions(prep.reactions, spec),
-                                    M.monthly_trend(prep.cases, spec), spec))
+        .unionByName(RP.table_lines(
+            written, store(M.ranked_breakdowns(prep.cases, prep.reactions, spec), f"{out_dir}/breakdowns"),
+            store(M.top_reactions(prep.reactions, spec), f"{out_dir}/top_reactions"),
+            store(M.top_serious_reactions(prep.reactions, spec), f"{out_dir}/top_serious_reactions"),
+            store(M.monthly_trend(prep.cases, spec), f"{out_dir}/months"), spec))
         .unionByName(RP.case_index_lines(written, listing_rows, report_specs, spec))
         .unionByName(RP.appendix_lines(written, prep.packets, prep.evidence, verdicts, latest,
                                        spec))
@@ -149,11 +165,12 @@ def assemble(listing: DataFrame, report_specs: DataFrame, templates: DataFrame,
 
 def generate_reports(listing: DataFrame, report_specs: DataFrame, templates: DataFrame,
                      narratives: DataFrame, events: DataFrame, out_dir: str,
-                     generated_at: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
-    """Writes every final or draft report under ``out_dir/reports/report_id=<id>`` and its
-    manifest row, and returns the outcome of every report."""
+                     generated_at: str, spec: ReportSpec = DEFAULT_SPEC,
+                     dataset_hashes: DataFrame | None = None,
+                     review_root: str | None = None) -> DataFrame:
+    """Writes every final or draft report in a folder of its own under ``out_dir/reports`` and
+    its manifest row, and returns the outcome of every report."""
     run = assemble(listing, report_specs, templates, narratives, events, out_dir,
-                   generated_at, spec)
+                   generated_at, spec, dataset_hashes, review_root)
     sinks.write_reports(run.lines, f"{out_dir}/reports", spec=spec)
-    store(run.manifest, f"{out_dir}/manifest")
     return run.outcomes

@@ -3,7 +3,8 @@
 Lines are range-partitioned on (report, block, part, ord) and sorted within partitions,
 so a large report spreads over several part files whose names follow line order; the
 partitioned text writer keeps that order (the sort already satisfies its clustering).
-Only the folders of the reports being written are replaced on a rerun.
+Each run writes a version of its own, and only the newest finished one is read, so a report
+that a later run no longer writes does not stand as current.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigilframe.config import DEFAULT_SPEC, ReportSpec
+from vigilframe.sources import store
 
 LINE_ORDER = ("block", "part", "ord")
 
@@ -22,8 +24,9 @@ MAX_LINES_PER_FILE = 200_000
 def write_reports(lines: DataFrame, out_dir: str, partitions: int | None = None,
                   spec: ReportSpec = DEFAULT_SPEC) -> None:
     """Writes ``lines`` (report_id, block, part, ord, line) as UTF-8 text, one folder
-    ``report_id=<id>`` per report, overwriting only those reports' folders. ``ord`` may be
+    ``report_id=<id>`` per report, as the next version under ``out_dir``. ``ord`` may be
     any orderable type (a number, or a struct such as (time, id, position))."""
+    done = store.committed_versions(lines.sparkSession, out_dir)
     n = partitions or max(lines.sparkSession.sparkContext.defaultParallelism, 1)
     keys = [spec.report_col, *LINE_ORDER]
     (
@@ -31,16 +34,15 @@ def write_reports(lines: DataFrame, out_dir: str, partitions: int | None = None,
         .sortWithinPartitions(*keys)
         .select(spec.report_col, F.coalesce(F.col("line"), F.lit("")).alias("value"))
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", MAX_LINES_PER_FILE)
         .partitionBy(spec.report_col)
-        .text(out_dir)
+        .text(store.version_path(out_dir, done[-1] + 1 if done else 1))
     )
 
 
 def read_reports(spark: SparkSession, out_dir: str, spec: ReportSpec = DEFAULT_SPEC
                  ) -> DataFrame:
-    """(report_id, line_no, line) read back from :func:`write_reports` output, numbered in
+    """(report_id, line_no, line) of the newest version that :func:`write_reports` wrote, numbered in
     file order: files by task number then by the writer's file counter (``part-N-...cM``),
     lines by the block of the file that they were read in and by position within it."""
     name = F.col("_metadata.file_name")
@@ -48,7 +50,10 @@ def read_reports(spark: SparkSession, out_dir: str, spec: ReportSpec = DEFAULT_S
     block = F.struct(number(r"part-(\d+)").alias("part"), number(r"\.c(\d+)").alias("file"),
                      F.col("_metadata.file_block_start").alias("start"))
     rid = spec.report_col
-    lines = spark.read.text(out_dir, lineSep="\n").select(
+    written = spark.read.text(store.version_path(out_dir, store.committed_versions(spark, out_dir)[-1]), lineSep="\n")
+    if rid not in written.columns:  # a run without any report leaves no report folder
+        return spark.createDataFrame([], f"{rid} string, line_no bigint, line string")
+    lines = written.select(
         rid, F.col("value").alias("line"), block.alias("_block"), F.monotonically_increasing_id().alias("_at"))
     earlier = Window.partitionBy(rid).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = lines.groupBy(rid, "_block").agg(F.count("*").alias("_n")).select(
