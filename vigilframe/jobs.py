@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from vigilframe.config import DEFAULT_SPEC
 from vigilframe.operators import approx as AP
 from vigilframe.operators import audit as AU
+from vigilframe.operators import coverage as CV
+from vigilframe.operators import currency as CU
 from vigilframe.operators import evidence as E
 from vigilframe.operators import metrics as M
 from vigilframe.operators import narrate as NR
@@ -350,6 +352,46 @@ def review_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RV.review_queue(review_state(spark, tables_dir), latest, verdicts)
 
 
+def audit_shown_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Findings, each with a reason, in the texts that reports show, reviewer edits included."""
+    shown = PA.store(resolve_section_text(spark, tables_dir), f"{run_folder(spark, 'audit_shown_texts')}/texts")
+    return AU.audit_shown_texts(shown, evidence_packets(spark, tables_dir), _specs(spark, tables_dir))
+
+
+def _report_facts(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
+    return PA.store(CV.report_facts(evidence_table(spark, tables_dir), top_reactions(spark, tables_dir)), f"{out}/facts")
+
+
+def narrative_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored narrative: the key facts of its section that it does not mention."""
+    facts = _report_facts(spark, tables_dir, run_folder(spark, "narrative_coverage"))
+    return CV.narrative_coverage(_narratives(spark, tables_dir), facts)
+
+
+def evaluate_generators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report and text generator: how many texts are grounded and cover their key facts."""
+    out = run_folder(spark, "evaluate_generators")
+    texts = _narratives(spark, tables_dir)
+    coverage = CV.narrative_coverage(texts, _report_facts(spark, tables_dir, out))
+    judged = CV.judged_narratives(texts, grounding_verdict(spark, tables_dir), coverage)
+    return CV.evaluate_generators(PA.store(judged, f"{out}/judged")).select(
+        "report_id", "model", "n_texts", "n_grounded", "grounding_violations", "n_covered", "coverage_rate")
+
+
+def followup_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cases that reports show on facts which a later row of the case changed."""
+    return CU.followup_changes(_listing(spark, tables_dir))
+
+
+def outdated_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sections whose figures changed since their text was written, and approvals of older texts."""
+    out, listing = run_folder(spark, "outdated_sections"), _listing(spark, tables_dir)
+    texts = PA.store(CU.current_texts(review_state(spark, tables_dir), latest_narratives(spark, tables_dir),
+                                      read_table(spark, tables_dir, "review_events")), f"{out}/texts")
+    versions = PA.store(CU.versions_to_compare(texts, listing), f"{out}/versions")
+    return CU.outdated_sections(texts, versions, listing)
+
+
 # ----------------------------------------------------------------------------- narration
 
 

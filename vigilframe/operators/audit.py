@@ -151,3 +151,34 @@ def offenders_by_rule(latest: DataFrame, report_specs: DataFrame,
         F.count_distinct("section").alias("n_sections"),
         F.array_sort(F.collect_set("section")).alias("sections"),
     )
+
+
+# What a reviewer is told about a finding of each rule.
+REASONS: dict[str, str] = {
+    "number": "No evidence value of this section contains this number.",
+    "expectedness": "The listing does not say which reactions the product information covers.",
+    "system_organ_class": "The listing has reaction terms but no organ classes.",
+    "history_of_actions": "No record of regulatory or safety actions was delivered with the data.",
+    "safety_signal": "Counts of reports cannot show a signal without an assessment, and none was delivered.",
+    "safety_conclusion": "Reported cases cannot show how safe a product is: patients without a reaction are not counted.",
+    "causality": "The listing links reactions to a product by report only, not by an assessed cause.",
+    "chain_of_thought": "This is an instruction or a note of the text generator, not a statement about the data.",
+}
+
+
+def audit_shown_texts(shown: DataFrame, packets: DataFrame, report_specs: DataFrame,
+                      spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Findings, with a reason, in the texts that reports show, whoever wrote them.
+
+    ``shown`` has report_id, section, source and body. Sections that print a fixed text are left out.
+    """
+    keys = [spec.report_col, "section"]
+    printed = [s.name for s in spec.sections if s.fixed_text is None]
+    texts = shown.where(F.col("body").isNotNull() & F.col("section").isin(*printed)).select(
+        F.struct(*keys).alias("narrative_id"), *keys, F.col("body").alias("text"))
+    numbers = numeric_grounding(texts, packets, spec).select(
+        *keys, F.lit("number").alias("rule"), F.lit(0).alias("pattern_no"), F.explode("offenders").alias("finding"))
+    claims = unsupported_claims(texts, report_specs, spec).select(*keys, "rule", "pattern_no", F.col("phrase").alias("finding"))
+    reasons = F.create_map(*[F.lit(x) for pair in REASONS.items() for x in pair])
+    return numbers.unionByName(claims).join(shown.select(*keys, "source"), keys).select(
+        *keys, "source", "rule", "pattern_no", "finding", reasons[F.col("rule")].alias("reason"))
