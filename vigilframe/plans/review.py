@@ -33,10 +33,9 @@ def apply_review_batch(events: DataFrame, state_root: str, version: int | None =
         spark.read.parquet(store.version_path(parts_root, earlier[-1])), batch, spec)
     rejects = RV.rejected_events(events, spec).select(
         "event_id", spec.report_col, "section", "seq", "action", "reason")
-    old_rejects = [v for v in store.committed_versions(spark, rejects_root) if v < version]
-    if old_rejects:
-        rejects = spark.read.parquet(store.version_path(rejects_root, old_rejects[-1])
-                                     ).unionByName(rejects)
+    told = [store.version_path(rejects_root, v) for v in store.committed_versions(spark, rejects_root) if v < version]
+    if told:
+        rejects = rejects.join(spark.read.parquet(*told), ["event_id", "reason"], "left_anti")
     store.commit(rejects.dropDuplicates(["event_id", "reason"]), rejects_root, version)
     store.commit(merged, parts_root, version)
     return version
@@ -63,5 +62,7 @@ def record_review_actions(events: DataFrame, report_specs: DataFrame, state_root
 
 
 def stored_rejects(spark, state_root: str) -> DataFrame | None:
-    found = store.latest(spark, f"{state_root}/rejects")
-    return None if found is None else found[1]
+    """Rejected events of all batches, each written once."""
+    root = f"{state_root}/rejects"
+    done = store.committed_versions(spark, root)
+    return spark.read.parquet(*[store.version_path(root, v) for v in done]) if done else None
