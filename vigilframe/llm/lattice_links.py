@@ -4,6 +4,10 @@ Each table projects the vectors at random onto two blocks of eight dimensions an
 block to the nearest point of the E8 lattice, the densest way to pack cells there. Close vectors
 mostly share a cell or lie in neighbouring ones, so each vector is kept in its own cell and also
 looks into the nearest neighbours.
+
+Vectors that meet in a cell are compared there, in blocks. What leaves a task is one row for each
+vector, never its pairs: first which vectors hang together, then, within these groups, how many
+links each has.
 """
 
 from __future__ import annotations
@@ -19,6 +23,12 @@ from pyspark.sql import functions as F
 from vigilframe.llm.components import components
 from vigilframe.llm.texts import stored
 
+#: Vectors in a block. A task compares two blocks at a time.
+BLOCK_ROWS = 1000
+
+#: Groups of more vectors than this are multiplied as a matrix, smaller ones compared pair by pair.
+FEW = 32
+
 #: Cells that a vector looks into, as the ranks of its nearest points in the two blocks.
 PROBES = ((0, 0), (1, 0), (0, 1), (2, 0), (0, 2))
 
@@ -63,6 +73,78 @@ def _cells(unit: np.ndarray, tables: int, cell: float, seed: int) -> np.ndarray:
     return keys
 
 
+def _unit_vectors(vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length of vector: the rows that have it, and their vectors scaled to length 1."""
+    lengths = vectors.value_lengths().to_numpy()
+    flat, starts = vectors.flatten().to_numpy().astype(np.float64), np.cumsum(lengths) - lengths
+    for length in np.unique(lengths).tolist():
+        own = np.flatnonzero(lengths == length)
+        x = flat[starts[own][:, None] + np.arange(length)]
+        yield own, x / np.sqrt((x * x).sum(axis=1))[:, None]
+
+
+def _whole_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, cut only where the first column changes."""
+    rest = None
+    for batch in batches:
+        rows = batch if rest is None else pa.concat_batches([rest, batch])
+        run = rows.column(0).to_numpy()
+        cut = int(np.flatnonzero(run != run[-1]).max(initial=-1)) + 1
+        if cut:
+            yield rows.slice(0, cut)
+        rest = rows.slice(cut)
+    if rest is not None:
+        yield rest
+
+
+def _links(run: np.ndarray, unit: np.ndarray, least_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows of one run whose cosine reaches ``least_cosine``, each pair once."""
+    starts = np.flatnonzero(np.append(True, run[1:] != run[:-1]))
+    length = np.diff(np.append(starts, len(run)))
+    few = np.repeat(length <= FEW, length)
+    for apart in range(1, min(int(length.max()), FEW)):
+        a = np.flatnonzero((run[:-apart] == run[apart:]) & few[:-apart])
+        a = a[np.einsum("ij,ij->i", unit[a], unit[a + apart]) >= least_cosine]
+        yield a, a + apart
+    for start, size in zip(starts[length > FEW].tolist(), length[length > FEW].tolist(), strict=True):
+        x = unit[start : start + size]
+        a, b = np.nonzero(np.triu(x @ x.T >= least_cosine, 1))
+        yield a + start, b + start
+
+
+def _compare(placed: DataFrame, nodes: DataFrame, keys: list[str], least_cosine: float) -> DataFrame:
+    """Compares the vectors that ``placed`` puts into one group; groups that are nobody's ``home`` are skipped.
+
+    Returns rows of ``a``, ``b`` and ``links`` for vectors with links: ``a`` hangs together with
+    ``b`` and has this many links, which add up to all its links in the group.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_runs(batches):
+            run, node, side, copies = (rows.column(i).to_numpy() for i in range(4))
+            for own, unit in _unit_vectors(rows.column(4)):
+                first, links = np.arange(len(own)), np.zeros(len(own))
+                for a, b in _links(run[own], unit, least_cosine):
+                    # Two blocks meet to compare one with the other; each meets itself elsewhere.
+                    across = (side[own[a]] < 0) | (side[own[a]] != side[own[b]])
+                    a, b = a[across], b[across]
+                    links += np.bincount(a, copies[own[b]], len(own)) + np.bincount(b, copies[own[a]], len(own))
+                    while (first[a] != first[b]).any():
+                        least = np.minimum(first[a], first[b])
+                        for end in (a, b):
+                            np.minimum.at(first, first[end], least)
+                            np.minimum.at(first, end, least)
+                        first = first[first]
+                linked = links > 0
+                yield pa.RecordBatch.from_arrays([pa.array(node[own[linked]]), pa.array(node[own[first[linked]]]), pa.array(links[linked].astype(np.int64))], ["a", "b", "links"])
+
+    groups = placed.groupBy(keys).agg(F.count("*").alias("n"), F.max("home").alias("home")).where("n > 1 AND home").select(*keys, F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks"))
+    dealt = placed.select("node", *keys).join(groups, keys).withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    blocks = [*keys, F.least("own", "other"), F.greatest("own", "other")]
+    dealt = dealt.select("node", F.xxhash64(*blocks).alias("run"), F.when(F.col("own") == F.col("other"), -1).otherwise(F.col("own")).alias("side"))
+    return dealt.join(nodes, "node").select("run", "node", "side", "copies", "vector").repartition("run").sortWithinPartitions("run").mapInArrow(compare, "a long, b long, links long")
+
+
 def link_embeddings(vectors: DataFrame, least_cosine: float = 0.98, tables: int = 12, cell: float = 1.4, seed: int = 0,
                     id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label") -> DataFrame:
     """One row for each vector: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
@@ -70,41 +152,35 @@ def link_embeddings(vectors: DataFrame, least_cosine: float = 0.98, tables: int
     Vectors of equal labels and lengths are linked if their cosine is at least ``least_cosine``.
     ``n_links`` counts the others linked directly, ``component_id`` is the smallest id reachable by
     links and ``kept`` says that it is the vector's own. No link is false; one is missed if no
-    table brings its vectors into cells that touch.
+    table brings its vectors into cells that touch and no others connect them.
 
     Vectors link with nothing if they or their label are null, if they are zero, or if they have a
     null or non-finite component. Equal vectors are compared as one. Rows with a null id count as
     others; their ``component_id`` is null if no id is reachable. Repeated rows count each.
     """
-    norm = lambda v: F.sqrt(F.aggregate(v, F.lit(0.0), lambda s, x: s + x * x))
-    rows = vectors.select(vectors[id_col].alias("vec_id"), F.col(vector_col).cast("array<double>").alias("v"), vectors[label_col].alias("label"))
-    rows = rows.withColumn("norm", norm(F.col("v")))
-    usable = F.coalesce(F.col("label").isNotNull() & (F.col("norm") > 0) & (F.col("norm") < float("inf")), F.lit(False))
-    members = stored(rows.select("vec_id", F.when(usable, F.xxhash64("label", "v")).alias("node"), "label", F.when(usable, F.transform("v", lambda x: x / F.col("norm"))).alias("unit")), "lattice_vectors")
-    nodes = members.where("node IS NOT NULL").select("node", "label", "unit").dropDuplicates(["node"])
+    values = F.col("vector").cast("array<double>")
+    norm = F.sqrt(F.aggregate(values, F.lit(0.0), lambda s, x: s + x * x))
+    rows = vectors.select(vectors[id_col].alias("vec_id"), vectors[vector_col].alias("vector"), vectors[label_col].alias("label"))
+    usable = F.coalesce(F.col("label").isNotNull() & (norm > 0) & (norm < float("inf")), F.lit(False))
+    kind = F.xxhash64("label", F.size("vector"))
+    members = stored(rows.select("vec_id", F.when(usable, F.xxhash64("label", values)).alias("node"), kind.alias("kind"), "vector"), "lattice_vectors")
+    nodes = stored(members.where("node IS NOT NULL").groupBy("node").agg(F.first("kind").alias("kind"), F.first("vector").alias("vector"), F.count("*").alias("copies")), "lattice_nodes")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            node, lengths = batch.column(0).to_numpy(), batch.column(1).value_lengths().to_numpy()
-            flat, starts = batch.column(1).flatten().to_numpy(), np.cumsum(lengths) - lengths
-            for length in np.unique(lengths).tolist():
-                own = np.flatnonzero(lengths == length)
-                keys = _cells(flat[starts[own][:, None] + np.arange(length)], tables, cell, seed)
+            node, kind = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            for own, unit in _unit_vectors(batch.column(2)):
+                cells, each = _cells(unit, tables, cell, seed), tables * len(PROBES)
                 home = np.tile(np.arange(len(PROBES)) == 0, tables * len(own))
-                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(node[own], tables * len(PROBES))), pa.array(keys.reshape(-1).view(np.int64)), pa.array(home)], ["node", "cell", "home"])
-
-    placed = nodes.select("node", "unit").mapInArrow(place, "node long, cell long, home boolean").join(nodes.select("node", "label"), "node")
-    placed = stored(placed, "lattice_cells")
-    looking, lying = placed.select(F.col("node").alias("a"), "cell", "label"), placed.where("home").select(F.col("node").alias("b"), "cell", "label")
-    pairs = looking.join(lying, ["cell", "label"]).where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    unit = lambda node, name: nodes.select(F.col("node").alias(node), F.col("unit").alias(name))
-    cosine = F.aggregate(F.zip_with("u", "w", lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
-    links = stored(pairs.join(unit("a", "u"), "a").join(unit("b", "w"), "b").where((F.size("u") == F.size("w")) & (cosine >= least_cosine)).select("a", "b"), "lattice_links")
-
-    copies = members.where("node IS NOT NULL").groupBy("node").agg(F.count("*").alias("copies"))
-    both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    others = both.join(copies.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(F.sum("copies").alias("others"))
-    reach = copies.join(others, "node", "left").join(components(links), "node", "left").select(
+                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(node[own], each)), pa.array(np.repeat(kind[own], each)), pa.array(cells.reshape(-1).view(np.int64)), pa.array(home)],
+                                                 ["node", "kind", "cell", "home"])
+
+    placed = stored(nodes.select("node", "kind", "vector").mapInArrow(place, "node long, kind long, cell long, home boolean"), "lattice_cells")
+    near = components(_compare(placed, nodes, ["kind", "cell"], least_cosine).select("a", "b"))
+    groups = near.unionAll(near.select("component", "component").distinct()).withColumn("home", F.lit(True))
+    others = _compare(groups, nodes, ["component"], least_cosine).groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("others"))
+
+    reach = nodes.select("node", "copies").join(others, "node", "left").join(near, "node", "left").select(
         "node", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), F.coalesce("component", "node").alias("component"))
     named = members.select("vec_id", "node").join(reach, "node", "left")
     least = named.where("component IS NOT NULL").groupBy("component").agg(F.min("vec_id").alias("least"))
