@@ -81,6 +81,11 @@ def mask_spans(text: Column, spans: Column, mask: str = "[secret]") -> Column:
     return F.when(F.size(spans) > 0, F.aggregate(spans, start, cut, rest)).otherwise(text)
 
 
+def content_hash(text: Column) -> Column:
+    """The hash by which the ledger names a text, a null one as the empty text."""
+    return F.sha2(F.coalesce(text, F.lit("")), 256)
+
+
 def _ledger(versions: DataFrame, path: str) -> DataFrame:
     """The ledger's rows, none if it has not been written yet."""
     spark, schema = versions.sparkSession, f"content string, rule_version string, spans {SPANS}"
@@ -94,13 +99,13 @@ def _ledger(versions: DataFrame, path: str) -> DataFrame:
 
 def scan_versions(versions: DataFrame, ledger_path: str, rules: Sequence[Rule] = RULES, rule_version: str = RULE_VERSION,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id`` and secret ``spans`` of every version, one row for each row of ``versions``.
+    """``doc_id``, ``content`` (the text's hash) and secret ``spans`` of every version, one row for each row of ``versions``.
 
     The ledger at ``ledger_path`` is made or appended to; a run that is stopped before it has
     appended scans the same contents again. A null text counts as the empty one, which has no
     secrets. Repeated rows and null ids are kept as they come; other columns are left out.
     """
-    texts = versions.select(versions[id_col].alias("doc_id"), F.coalesce(versions[text_col], F.lit("")).alias("text")).withColumn("content", F.sha2("text", 256))
+    texts = versions.select(versions[id_col].alias("doc_id"), F.coalesce(versions[text_col], F.lit("")).alias("text")).withColumn("content", content_hash(F.col("text")))
     addresses = stored(texts.select("doc_id", "content"), "secret_addresses")
 
     seen = _ledger(versions, ledger_path).where(F.col("rule_version") == rule_version)
@@ -111,4 +116,4 @@ def scan_versions(versions: DataFrame, ledger_path: str, rules: Sequence[Rule] =
 
     # Equal rows are scanned each, so a content can be in the ledger more than once.
     found = _ledger(versions, ledger_path).where((F.col("rule_version") == rule_version) & (F.size("spans") > 0)).groupBy("content").agg(F.any_value("spans").alias("spans"))
-    return addresses.join(found, "content", "left").select("doc_id", F.coalesce("spans", F.array().cast(SPANS)).alias("spans"))
+    return addresses.join(found, "content", "left").select("doc_id", "content", F.coalesce("spans", F.array().cast(SPANS)).alias("spans"))
