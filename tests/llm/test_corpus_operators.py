@@ -140,6 +140,22 @@ def test_source_mix(docs, no_docs):
     assert words == mix.agg(F.sum("taken")).first()[0]
 
 
+def test_mix_takes_every_text_before_further_copies(spark):
+    rng = random.Random(5)
+    text = lambda name: " ".join(f"{name}{i}" for i in range(rng.randint(1, 40)))
+    copied, single, both = "copy " * 10, [text(f"s{i}x") for i in range(40)], [text(f"b{i}x") for i in range(60)]
+    rows = [(t, "a") for t in [copied] * 60 + single] + [(t, s) for t in both for s in ("b", "c", "d")]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, source string")
+    for share in (0.33, 0.8):
+        mix = {r.doc_id: r for r in mix_sources(docs, weights=(5, 2, 1, 3), share=share).collect()}
+        uses = {t: [mix[i].taken for i, r in enumerate(rows) if r[0] == t and mix[i].taken] for t, _ in rows}
+        for group in ([copied, *single], both):
+            assert all(uses[t] for t in group) or all(len(uses[t]) <= 1 for t in group)
+        for source in "abcd":
+            own = [mix[i] for i, r in enumerate(rows) if r[1] == source]
+            assert abs(sum(r.taken for r in own) - own[0].target) <= 1
+
+
 def test_targets_reshare_what_a_source_cannot_take():
     assert source_targets({"a": 10, "b": 100, None: 100}, (5, 2, 1), 1.5, 2.0) == {"a": 20, "b": 590 / 3, None: 295 / 3}
 

@@ -3,13 +3,18 @@
 Copies of a text can lie in several sources. Documents are grouped by the set of sources that
 hold their text, and a flow routes each group's words to the sources' quotas. Using a group's
 words again costs more each time, so quotas are filled with fresh texts before repeated ones.
-Within a group and source, a seeded order of the documents decides which are taken.
+
+Within a group, one document of every text comes first. The texts lie on a circle in a seeded
+order, and each source takes them from where the one before it ended, so that no text is taken
+again before all are taken. Further copies in a source follow after these.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import defaultdict, deque
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -92,6 +97,20 @@ def route(fresh: dict[str, int], limits: dict[tuple[str, str | None], int], quot
     return flow
 
 
+def share_starts(shares: Sequence[int], line: int, bounds: Sequence[int]) -> list[int]:
+    """Where each share of a circle of texts starts: at the first text after the end of the one before.
+
+    ``line`` is the length of the circle, and ``bounds`` has the places where texts start, in order.
+    """
+    starts, at = [], 0
+    for share in shares:
+        starts.append(at)
+        end = (at + share) % max(line, 1)
+        after = bisect_left(bounds, end)
+        at = bounds[after] if after < len(bounds) else 0
+    return starts
+
+
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0, seed: int = 0,
                 id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """One row for each document: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``.
@@ -102,22 +121,26 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
 
     A null source is a source like others. A null or empty text has no words and gives none.
     Repeated rows are documents of their own; those equal in all columns may change places.
-    The driver holds one number for each set of up to ``OVERLAP`` sources that share texts.
+    The driver holds one number for each set of up to ``OVERLAP`` sources that share texts, and
+    the places of the texts near which one source's share of such a set ends.
     """
     text = F.coalesce(docs[text_col], F.lit(""))
     rows = stored(docs.select(
         docs[id_col].alias("doc_id"), docs[source_col].alias("source"),
         F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("size"), F.xxhash64(text).alias("content"),
+        F.monotonically_increasing_id().alias("row"),
     ), "source_mix")
 
-    member = F.struct("source")
-    texts = rows.groupBy("content", "source").agg(F.sum("size").alias("words"), F.max("size").alias("size")).groupBy("content").agg(
-        F.max("size").alias("size"), F.sort_array(F.collect_list(F.struct("source", "words"))).alias("members"))
+    by_id = F.xxhash64("doc_id", F.lit(seed))
+    texts = rows.groupBy("content", "source").agg(
+        F.sum("size").alias("words"), F.max("size").alias("size"), F.count("*").alias("copies"), F.min(F.struct(by_id, "doc_id", "row"))["row"].alias("first_row"),
+    ).groupBy("content").agg(F.max("size").alias("size"), F.sum("copies").alias("copies"), F.sort_array(F.collect_list(F.struct("source", "words", "first_row"))).alias("members"))
     first = (F.floor(F.col("place") / OVERLAP) * OVERLAP).cast("int")
-    groups = texts.select("content", "size", "members", F.posexplode("members").alias("place", "member")).select(
-        "content", "member.source", "member.words", F.to_json(F.slice("members.source", first + 1, OVERLAP), {"ignoreNullFields": "false"}).alias("group"),
-        F.when(F.col("place") == first, F.col("size")).otherwise(0).alias("fresh"), (F.size("members") > 1).alias("shared"))
-    cells = groups.groupBy("group", "source").agg(F.sum("words").alias("words"), F.sum("fresh").alias("fresh")).collect()
+    groups = texts.select("content", "size", "copies", "members", F.posexplode("members").alias("place", "member")).select(
+        "content", "size", "copies", "member.*", F.to_json(F.slice("members.source", first + 1, OVERLAP), {"ignoreNullFields": "false"}).alias("group"),
+        F.when(F.col("place") == first, F.col("size")).otherwise(0).alias("fresh"))
+    cells = groups.groupBy("group", "source").agg(F.sum("words").alias("words"), F.sum("fresh").alias("fresh"), F.max("size").alias("longest")).collect()
+    cells.sort(key=lambda c: (c.group, c.source is None, c.source or ""))
 
     sizes: dict[str | None, int] = defaultdict(int)
     fresh: dict[str, int] = defaultdict(int)
@@ -126,27 +149,45 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
         fresh[cell.group] += cell.fresh
     targets = source_targets(sizes, weights, share, most)
     flow = route(fresh, {(c.group, c.source): int(most * c.words) for c in cells}, {s: round(t) for s, t in targets.items()})
-    plan = rows.sparkSession.createDataFrame(
-        [(c.group, c.source, c.words, flow[c.group, c.source], sizes[c.source], float(targets[c.source])) for c in cells],
-        "group string, plan_source string, words long, quota long, source_size long, target double")
 
     # Documents in seeded order, summed up by block first so that no task sees a whole group.
-    shared = groups.where("shared").select(F.col("content").alias("shared_content"), F.col("source").alias("shared_source"), F.col("group").alias("shared_group"))
-    order = F.xxhash64("doc_id", F.lit(seed))
-    placed = rows.join(shared, (rows.content == shared.shared_content) & rows.source.eqNullSafe(shared.shared_source), "left").select(
-        "doc_id", "source", "size", order.alias("order"), F.shiftright(order, 52).alias("block"),
-        F.coalesce("shared_group", F.to_json(F.array("source"), {"ignoreNullFields": "false"})).alias("group"))
-    earlier = Window.partitionBy("block_group", "block_source").orderBy("block_no").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = placed.groupBy(F.col("group").alias("block_group"), F.col("source").alias("block_source"), F.col("block").alias("block_no")).agg(F.sum("size").alias("words_in")).withColumn(
-        "before_block", F.coalesce(F.sum("words_in").over(earlier), F.lit(0)))
-    within = Window.partitionBy("group", "source", "block").orderBy("order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    repeated = groups.where("copies > 1").select(F.col("content").alias("text_content"), F.col("source").alias("text_source"), F.col("group").alias("text_group"), "first_row")
+    placed = rows.join(repeated, (rows.content == repeated.text_content) & rows.source.eqNullSafe(repeated.text_source), "left").select(
+        "doc_id", "source", "size", "content", "row", F.coalesce(F.col("row") == F.col("first_row"), F.lit(True)).alias("is_first"),
+        F.coalesce("text_group", F.to_json(F.array("source"), {"ignoreNullFields": "false"})).alias("group"))
+    placed = placed.withColumn("order", F.when(F.col("is_first"), F.xxhash64("content", F.lit(seed))).otherwise(by_id)).withColumn("block", F.shiftright("order", 52))
+    earlier = Window.partitionBy("block_group", "block_source", "block_first").orderBy("block_no").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = placed.groupBy(F.col("group").alias("block_group"), F.col("source").alias("block_source"), F.col("is_first").alias("block_first"), F.col("block").alias("block_no")).agg(
+        F.sum("size").alias("words_in")).withColumn("before_block", F.coalesce(F.sum("words_in").over(earlier), F.lit(0)))
+    within = Window.partitionBy("group", "source", "is_first", "block").orderBy("order", "content", "doc_id", "row").rowsBetween(Window.unboundedPreceding, -1)
     placed = placed.withColumn("before", F.coalesce(F.sum("size").over(within), F.lit(0)))
-    placed = placed.join(blocks, (placed.group == blocks.block_group) & placed.source.eqNullSafe(blocks.block_source) & (placed.block == blocks.block_no))
+    placed = stored(placed.join(blocks, (placed.group == blocks.block_group) & placed.source.eqNullSafe(blocks.block_source) & (placed.is_first == blocks.block_first) & (placed.block == blocks.block_no)).select(
+        "doc_id", "source", "size", "group", "is_first", (F.col("before_block") + F.col("before")).alias("place")), "source_mix_places")
+
+    # The texts of a group lie at the same places in all of its sources. Each share may start later
+    # than the sum of those before it, by less than a text for each of them.
+    members: dict[str, list] = defaultdict(list)
+    for cell in cells:
+        members[cell.group].append(cell)
+    shares = {g: [min(flow[g, c.source], fresh[g]) for c in of] for g, of in members.items()}
+    ends = [(g, of[0].source, fresh[g], end, (i + 1) * of[0].longest)
+            for g, of in members.items() if len(of) > 1 and fresh[g] for i, end in enumerate(accumulate(shares[g][:-1]))]
+    bounds: dict[str, list[int]] = defaultdict(list)
+    if ends:
+        near = F.broadcast(rows.sparkSession.createDataFrame(ends, "end_group string, end_source string, line long, end long, reach long"))
+        here = (F.col("group") == F.col("end_group")) & F.col("source").eqNullSafe(F.col("end_source")) & (F.pmod(F.col("place") - F.col("end"), F.col("line")) <= F.col("reach"))
+        for bound in placed.where("is_first AND size > 0").join(near, here).select("group", "place").distinct().orderBy("place").collect():
+            bounds[bound.group].append(bound.place)
+    starts = {(g, c.source): start for g, of in members.items() for c, start in zip(of, share_starts(shares[g], fresh[g], bounds[g]), strict=True)}
+
     # The plan has a row for each group and source, as the driver has.
-    planned = placed.join(F.broadcast(plan.withColumnRenamed("group", "plan_group")), (F.col("group") == F.col("plan_group")) & F.col("source").eqNullSafe(F.col("plan_source")))
+    plan = rows.sparkSession.createDataFrame(
+        [(c.group, c.source, c.words, fresh[c.group], starts[c.group, c.source], flow[c.group, c.source], sizes[c.source], float(targets[c.source])) for c in cells],
+        "plan_group string, plan_source string, words long, line long, start long, quota long, source_size long, target double")
+    planned = placed.join(F.broadcast(plan), (F.col("group") == F.col("plan_group")) & F.col("source").eqNullSafe(F.col("plan_source")))
+    before = F.when(F.col("is_first"), F.pmod(F.col("place") - F.col("start"), F.greatest("line", F.lit(1)))).otherwise(F.col("line") + F.col("place"))
     rounds = F.when(F.col("words") > 0, F.floor(F.col("quota") / F.col("words"))).otherwise(0)
-    rest = F.col("quota") - rounds * F.col("words") - F.col("before_block") - F.col("before")
-    taken = rounds * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest))
+    taken = rounds * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), F.col("quota") - rounds * F.col("words") - before))
     return planned.select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"))
 
 
