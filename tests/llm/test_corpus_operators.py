@@ -156,6 +156,14 @@ def test_mix_takes_every_text_before_further_copies(spark):
             assert abs(sum(r.taken for r in own) - own[0].target) <= 1
 
 
+def test_mix_counts_a_text_in_many_sources_as_fresh_once(spark):
+    text = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    rows = [(text(t, n), s) for s in "abcdefghi" for t, n in (("all", 120), (f"{s}x", 100))]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, source string")
+    mix = mix_sources(docs, weights=(1,), share=7 / 11).collect()
+    assert sum(r.taken for r in mix) == 1260 and sum(r.taken for r in mix if r["size"] == 120) <= 240
+
+
 def test_targets_reshare_what_a_source_cannot_take():
     assert source_targets({"a": 10, "b": 100, None: 100}, (5, 2, 1), 1.5, 2.0) == {"a": 20, "b": 590 / 3, None: 295 / 3}
 

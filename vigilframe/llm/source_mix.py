@@ -21,9 +21,6 @@ from pyspark.sql import functions as F
 
 from vigilframe.llm.texts import stored
 
-#: Sources that a group's documents are told apart by: a text in more of them counts as several.
-OVERLAP = 3
-
 #: A group's words cost more from each of these multiples of its distinct words on.
 COST_STEPS = (1, 2, 3, 4, 6, 8, 16)
 
@@ -61,7 +58,15 @@ def route(fresh: dict[str, int], limits: dict[tuple[str, str | None], int], quot
     room, given = dict(quotas), dict.fromkeys(fresh, 0)
     for step in (*COST_STEPS, None):
         spare = {g: (sum(limits[g, s] for s in sources_of[g]) if step is None else step * fresh[g]) - given[g] for g in fresh}
-        while True:
+        # Straight to sources with room first, as most words go.
+        for group, source in limits:
+            amount = min(spare[group], room[source], limits[group, source] - flow[group, source])
+            if amount > 0:
+                flow[group, source] += amount
+                spare[group] -= amount
+                given[group] += amount
+                room[source] -= amount
+        while any(n > 0 for n in room.values()):
             # Breadth first from all groups with words to spare to a source with room.
             came: dict[tuple[str, str | None], tuple | None] = {("group", g): None for g in fresh if spare[g] > 0}
             queue, end = deque(came), None
@@ -121,8 +126,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
 
     A null source is a source like others. A null or empty text has no words and gives none.
     Repeated rows are documents of their own; those equal in all columns may change places.
-    The driver holds one number for each set of up to ``OVERLAP`` sources that share texts, and
-    the places of the texts near which one source's share of such a set ends.
+    The driver holds one number for each source of each set of sources that share a text, and the
+    places of the texts near which one source's share of such a set ends.
     """
     text = F.coalesce(docs[text_col], F.lit(""))
     rows = stored(docs.select(
@@ -135,18 +140,15 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     texts = rows.groupBy("content", "source").agg(
         F.sum("size").alias("words"), F.max("size").alias("size"), F.count("*").alias("copies"), F.min(F.struct(by_id, "doc_id", "row"))["row"].alias("first_row"),
     ).groupBy("content").agg(F.max("size").alias("size"), F.sum("copies").alias("copies"), F.sort_array(F.collect_list(F.struct("source", "words", "first_row"))).alias("members"))
-    first = (F.floor(F.col("place") / OVERLAP) * OVERLAP).cast("int")
-    groups = texts.select("content", "size", "copies", "members", F.posexplode("members").alias("place", "member")).select(
-        "content", "size", "copies", "member.*", F.to_json(F.slice("members.source", first + 1, OVERLAP), {"ignoreNullFields": "false"}).alias("group"),
-        F.when(F.col("place") == first, F.col("size")).otherwise(0).alias("fresh"))
-    cells = groups.groupBy("group", "source").agg(F.sum("words").alias("words"), F.sum("fresh").alias("fresh"), F.max("size").alias("longest")).collect()
+    groups = texts.select("content", "size", "copies", F.to_json("members.source", {"ignoreNullFields": "false"}).alias("group"), F.explode("members").alias("member")).select(
+        "content", "size", "copies", "group", "member.*")
+    cells = groups.groupBy("group", "source").agg(F.sum("words").alias("words"), F.sum("size").alias("fresh"), F.max("size").alias("longest")).collect()
     cells.sort(key=lambda c: (c.group, c.source is None, c.source or ""))
 
     sizes: dict[str | None, int] = defaultdict(int)
-    fresh: dict[str, int] = defaultdict(int)
     for cell in cells:
         sizes[cell.source] += cell.words
-        fresh[cell.group] += cell.fresh
+    fresh = {c.group: c.fresh for c in cells}
     targets = source_targets(sizes, weights, share, most)
     flow = route(fresh, {(c.group, c.source): int(most * c.words) for c in cells}, {s: round(t) for s, t in targets.items()})
 
