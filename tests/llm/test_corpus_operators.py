@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -136,8 +137,9 @@ def test_source_mix(docs, no_docs):
     assert mix_sources(no_docs).count() == 0
     single = docs.dropDuplicates(["doc_id"])
     mix = mix_sources(single)
-    words = apply_mix(single, mix).agg(F.sum(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")))).first()[0]
-    assert words == mix.agg(F.sum("taken")).first()[0]
+    nearest = {r.doc_id: int(r.taken / r["size"] + 0.5) for r in mix.collect() if r["size"]}
+    texts = {r.doc_id: r.text for r in single.collect()}
+    assert Counter((r.doc_id, r.text) for r in apply_mix(single, mix).collect()) == +Counter({(i, texts[i]): n for i, n in nearest.items()})
 
 
 def test_mix_takes_every_text_before_further_copies(spark):

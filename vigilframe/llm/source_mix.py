@@ -194,16 +194,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
 
 
 def apply_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """The documents that ``mix`` takes, once for each time, the last time only as many words as it takes.
+    """The documents that ``mix`` takes, whole, as many times as comes nearest to the words that it takes.
 
     ``docs`` has ``doc_id`` and ``text``; its columns stay as they are. Rows that share an id, or
     have none, are each taken as often as the one of them that the mix takes least from.
     """
-    least = mix.groupBy(F.col("doc_id").alias("mix_id")).agg(F.min(F.struct("taken", "size")).alias("least")).select("mix_id", "least.*").where("taken > 0")
-    times = F.sequence(F.lit(0), F.floor((F.col("taken") - 1) / F.col("size")))
-    shares = least.select("mix_id", "size", F.explode(F.transform(times, lambda i: F.least("size", F.col("taken") - i * F.col("size")))).alias("words"))
-    piece, words = r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+", shares["words"]
-    first = F.array_join(F.slice(F.regexp_extract_all(docs["text"], F.lit(piece), F.lit(0)), 1, F.greatest(words, F.lit(0)).cast("int")), "")
-    text = F.when(words < shares["size"], first).otherwise(docs["text"])
-    taken = docs.join(shares, docs["doc_id"].eqNullSafe(shares["mix_id"]))
-    return taken.select(*(text.alias(c) if c == "text" else docs[c] for c in docs.columns))
+    times = F.when(F.col("size") > 0, F.floor(F.col("taken") / F.col("size") + 0.5)).otherwise(0)
+    takes = mix.groupBy(F.col("doc_id").alias("mix_id")).agg(F.min(times).alias("times")).where("times > 0").select("mix_id", F.explode(F.sequence(F.lit(1), "times")))
+    return docs.join(takes, docs["doc_id"].eqNullSafe(takes["mix_id"])).select(*(docs[c] for c in docs.columns))
