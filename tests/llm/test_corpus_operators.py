@@ -166,6 +166,14 @@ def test_mix_counts_a_text_in_many_sources_as_fresh_once(spark):
     assert sum(r.taken for r in mix) == 1260 and sum(r.taken for r in mix if r["size"] == 120) <= 240
 
 
+def test_mix_is_applied_to_each_row(spark):
+    texts = [" ".join(f"t{i}x{k}" for k in range(10)) for i in range(9)]
+    docs = spark.createDataFrame([(None if i % 2 else 1, t, "a") for i, t in enumerate([*texts, texts[0]])], "doc_id long, text string, source string")
+    for share, least in ((0.5, 0), (1.5, 1)):
+        times = Counter(r.text for r in apply_mix(docs, mix_sources(docs, share=share)).collect())
+        assert sum(times.values()) == 10 * share and all(times[t] >= least for t in texts)
+
+
 def test_targets_reshare_what_a_source_cannot_take():
     assert source_targets({"a": 10, "b": 100, None: 100}, (5, 2, 1), 1.5, 2.0) == {"a": 20, "b": 590 / 3, None: 295 / 3}
 

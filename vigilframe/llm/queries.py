@@ -55,7 +55,7 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix of 1.5 times all documents takes from each document."""
-    return mix_sources(_table(spark, tables_dir, "documents"))
+    return mix_sources(_table(spark, tables_dir, "documents")).drop("row_key")
 
 
 def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from collections import defaultdict, deque
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigilframe.llm.texts import stored
@@ -116,13 +116,18 @@ def share_starts(shares: Sequence[int], line: int, bounds: Sequence[int]) -> lis
     return starts
 
 
+def _row_key(doc_id: Column, content: Column, source: Column) -> Column:
+    """Tells rows apart that share an id or have none; the content between them keeps a null id from looking like a null source."""
+    return F.xxhash64(doc_id, content, source)
+
+
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0, seed: int = 0,
                 id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """One row for each document: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``.
+    """One row for each document: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``row_key``.
 
     ``size`` counts the words of the text, ``source_size`` those of its source, ``target`` is
     what the mix takes from the source and ``taken`` what it takes from the document, repeats
-    counted. Only the document at which a group's share ends is taken in part: its first words.
+    counted. ``row_key`` is alike only for rows with the same id, text and source. Only the document at which a group's share ends is taken in part: its first words.
 
     A null source is a source like others. A null or empty text has no words and gives none.
     Repeated rows are documents of their own; those equal in all columns may change places.
@@ -164,7 +169,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     within = Window.partitionBy("group", "source", "is_first", "block").orderBy("order", "content", "doc_id", "row").rowsBetween(Window.unboundedPreceding, -1)
     placed = placed.withColumn("before", F.coalesce(F.sum("size").over(within), F.lit(0)))
     placed = stored(placed.join(blocks, (placed.group == blocks.block_group) & placed.source.eqNullSafe(blocks.block_source) & (placed.is_first == blocks.block_first) & (placed.block == blocks.block_no)).select(
-        "doc_id", "source", "size", "group", "is_first", (F.col("before_block") + F.col("before")).alias("place")), "source_mix_places")
+        "doc_id", "source", "size", "content", "group", "is_first", (F.col("before_block") + F.col("before")).alias("place")), "source_mix_places")
 
     # The texts of a group lie at the same places in all of its sources. Each share may start later
     # than the sum of those before it, by less than a text for each of them.
@@ -190,15 +195,19 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     before = F.when(F.col("is_first"), F.pmod(F.col("place") - F.col("start"), F.greatest("line", F.lit(1)))).otherwise(F.col("line") + F.col("place"))
     rounds = F.when(F.col("words") > 0, F.floor(F.col("quota") / F.col("words"))).otherwise(0)
     taken = rounds * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), F.col("quota") - rounds * F.col("words") - before))
-    return planned.select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"))
+    return planned.select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"), _row_key(F.col("doc_id"), F.col("content"), F.col("source")).alias("row_key"))
 
 
 def apply_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """The documents that ``mix`` takes, whole, as many times as comes nearest to the words that it takes.
 
-    ``docs`` has ``doc_id`` and ``text``; its columns stay as they are. Rows that share an id, or
-    have none, are each taken as often as the one of them that the mix takes least from.
+    ``docs`` has the columns that ``mix_sources`` read under their usual names, ``doc_id``, ``text``
+    and ``source``; its columns stay as they are. What the mix takes from rows that are equal in
+    these three is dealt out evenly among them.
     """
     times = F.when(F.col("size") > 0, F.floor(F.col("taken") / F.col("size") + 0.5)).otherwise(0)
-    takes = mix.groupBy(F.col("doc_id").alias("mix_id")).agg(F.min(times).alias("times")).where("times > 0").select("mix_id", F.explode(F.sequence(F.lit(1), "times")))
-    return docs.join(takes, docs["doc_id"].eqNullSafe(takes["mix_id"])).select(*(docs[c] for c in docs.columns))
+    takes = mix.groupBy("row_key").agg(F.sum(times).alias("times"), F.count("*").alias("rows")).where("times > 0")
+    keyed = docs.select(F.struct("*").alias("doc"), _row_key(docs["doc_id"], F.xxhash64(F.coalesce(docs["text"], F.lit(""))), docs["source"]).alias("row_key"))
+    number = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
+    dealt = keyed.join(takes, "row_key").withColumn("own", F.floor((F.col("times") + F.col("rows") - number) / F.col("rows"))).where("own > 0")
+    return dealt.select("doc", F.explode(F.sequence(F.lit(1), "own"))).select("doc.*")
