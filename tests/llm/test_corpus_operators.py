@@ -115,6 +115,12 @@ def test_quality_measures(docs, no_docs):
     assert apply_quality_rules(no_docs, no_docs).count() == 0
 
 
+def test_all_trusted_documents_are_counted(spark):
+    docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", *(F.col("id") * i for i in range(1, 13))).alias("text"))
+    # Trusted texts that are the whole corpus are as likely as it is.
+    assert apply_quality_rules(docs, docs).where("likeness <> 0 OR NOT kept AND NOT base_failed").count() == 0
+
+
 def test_quality_score_on_held_out_documents(spark, small):
     scored = queries.text_quality(spark, small).join(spark.read.parquet(f"{small}/labels.parquet"), "doc_id")
     right = scored.where("held_out AND quality IS NOT NULL").select(F.avg((F.col("predicted") == F.col("quality")).cast("int"))).first()[0]
