@@ -215,6 +215,18 @@ def test_revisits(spark):
     assert [(h.name, h.value) for h in found["v1"].headers] == [("Content-Length", "9"), ("etag", "W/1"), ("age", "5")]
 
 
+def test_revisit_of_a_response_without_id(spark):
+    kind = "record_id string, record_type string, url string, at string, status int, headers array<struct<name:string,value:string>>"
+    rows = [("r1", "response", "a.org", "2025-01-01 00:00:00", 200, [("ETag", "1")]),
+            (None, "response", "a.org", "2025-01-02 00:00:00", 200, [("ETag", "2")]),
+            (None, "response", "a.org", "2025-01-04 00:00:00", 200, [("ETag", "3")]),
+            ("r4", "response", "a.org", "2025-01-04 00:00:00", 200, [("ETag", "4")]),
+            ("v1", "revisit", "a.org", "2025-01-03 00:00:00", 304, [("ETag", "2")]),
+            ("v2", "revisit", "a.org", "2025-01-05 00:00:00", 304, [("ETag", "4")])]
+    records = spark.createDataFrame(rows, kind).withColumn("captured_at", F.to_timestamp("at")).drop("at")
+    assert {(r.record_id, r.response_id, r.response_at.day, r.outcome) for r in resolve_revisits(records).collect()} == {("v1", None, 2, "resolved"), ("v2", "r4", 4, "resolved")}
+
+
 @pytest.mark.parametrize("operator", [jaccard_components, scan_licenses])
 def test_empty_tables(no_docs, operator):
     assert operator(no_docs).count() == 0

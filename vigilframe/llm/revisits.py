@@ -43,7 +43,7 @@ def resolve_revisits(records: DataFrame, block: str = "1 day", kept_fields: Sequ
     - ``unchecked``: no validator is in both. In these two cases the revisit's own header stays.
     - ``missing``: there is no earlier full response, or the revisit lacks its URL or time.
 
-    Of responses captured at one instant the one with the largest id counts; an instant is not
+    Of responses captured at one instant the one with the largest id counts, one without an id last; an instant is not
     earlier than itself. Repeated rows are resolved each. Nulls in ``headers`` are an empty header.
 
     A URL's captures are searched in blocks of time, with the last response of earlier blocks
@@ -55,7 +55,7 @@ def resolve_revisits(records: DataFrame, block: str = "1 day", kept_fields: Sequ
     findable = F.col("place").isNotNull() & F.col("captured_at").isNotNull()
     full = F.struct(F.col("captured_at"), F.col("record_id"), F.col("headers"))
     responses = rows.where("record_type = 'response' AND status = 200").where(findable).groupBy("place", "captured_at").agg(
-        F.max_by(full, F.col("record_id")).alias("response"))
+        F.max_by(full, F.struct("record_id")).alias("response"))  # a struct, as rows ordered by null are left out
 
     merged = responses.select("place", "captured_at", "response", F.lit(None).cast(revisits.select(F.struct("record_id", "url", "headers")).schema[0].dataType).alias("revisit")).unionByName(
         revisits.where(findable).select("place", "captured_at", F.lit(None).cast(responses.schema["response"].dataType).alias("response"), F.struct("record_id", "url", "headers").alias("revisit")))
