@@ -10,11 +10,14 @@ from vigilframe.llm.compression_quality import score_quality
 from vigilframe.llm.jaccard_join import jaccard_components
 from vigilframe.llm.lattice_links import link_embeddings
 from vigilframe.llm.licenses import scan_licenses
+from vigilframe.llm.main_text import extract_main_text
+from vigilframe.llm.periodic_runs import periodic_runs
 from vigilframe.llm.quality_rules import apply_quality_rules
 from vigilframe.llm.secret_ledger import scan_versions
 from vigilframe.llm.source_mix import mix_sources
 from vigilframe.llm.token_counts import count_tokens
 from vigilframe.llm.vocabulary import Vocabulary, tokenizer_file
+from vigilframe.llm.whitening import whiten_embeddings
 from vigilframe.tables import run_folder
 
 
@@ -87,3 +90,26 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embedding_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate embeddings: links, component and whether each vector is kept."""
     return link_embeddings(_table(spark, tables_dir, "embeddings"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the 16 directions of greatest variance, in deviations from the mean."""
+    return whiten_embeddings(_table(spark, tables_dir, "embeddings"))
+
+
+def longest_runs(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of every document, the longest one, and digests of all runs and of the text without their repeats."""
+    found = periodic_runs(docs)
+    # Of equally long runs the first, and then that with the smallest period.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    length, start, period = longest["length"], -longest["start"], -longest["period"]
+    line = lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))
+    digest = lambda text: F.sha2(F.encode(text, "utf-8"), 256)
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), start.alias("start"), length.alias("length"), period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"), digest(F.array_join(F.transform("runs", line), "")).alias("runs_sha256"), digest(F.col("collapsed")).alias("collapsed_sha256"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page and its length."""
+    return extract_main_text(_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
