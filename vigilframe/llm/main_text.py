@@ -226,7 +226,8 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts, _ in text_slices(batches):
-            votes = [(host, path, share) for host, html in zip(part.column(0).to_pylist(), texts, strict=True) for path, share in Page(html).good_paths().items()]
+            # A page's best container has a whole vote, others that would do have less than half of one.
+            votes = [(host, path, share if share == 1 else share / 2) for host, html in zip(part.column(0).to_pylist(), texts, strict=True) for path, share in Page(html).good_paths().items()]
             sums = [(*key, sum(share for *_, share in same)) for key, same in groupby(sorted(votes), key=lambda v: v[:2])]
             hosts, paths, shares = zip(*sums, strict=True) if sums else ((), (), ())
             yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(paths, pa.int64()), pa.array(shares, pa.float64())], ["host", "path", "share"])
