@@ -220,7 +220,7 @@ def _multiply(rows: DataFrame, percent: int) -> DataFrame:
 
 
 def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row for each document: ``doc_id``, ``n_shingles`` and ``component_id``.
+    """One row for each document: ``doc_id``, ``n_shingles``, ``component_id`` and ``content``, a hash of its text.
 
     ``n_shingles`` counts the distinct runs of ``width`` words, with A-Z in lower case and white
     space between words; fewer words are one run. Two documents are linked if they share at
@@ -266,5 +266,23 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 75, id_co
 
     joined = members.join(components(links), "node", "left").withColumn("group", F.coalesce("component", "node"))
     least = joined.where("size > 0").groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    empty = joined.where("size = 0").select("doc_id", F.lit(0).cast("long").alias("n_shingles"), F.col("doc_id").alias("component_id"))
-    return joined.where("size > 0").join(least, "group").select("doc_id", F.col("size").cast("long").alias("n_shingles"), "component_id").unionAll(empty)
+    empty = joined.where("size = 0").select("doc_id", F.lit(0).cast("long").alias("n_shingles"), F.col("doc_id").alias("component_id"), "content")
+    return joined.where("size > 0").join(least, "group").select("doc_id", F.col("size").cast("long").alias("n_shingles"), "component_id", "content").unionAll(empty)
+
+
+def keep_one_copy(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
+    """``docs`` with one row of each group of near copies: that with the smallest id, or any if none has an id.
+
+    Ids may repeat or lack. A text without words has no copies but rows equal to it in id and text.
+    """
+    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64(docs[id_col], docs[text_col]).alias("row"))
+    ids = stored(rows.select("row", F.col("doc")[id_col].alias("id")), "corpus_ids")
+    components_ = jaccard_components(rows.select("row", F.col("doc")[text_col].alias("text")), id_col="row", **settings)
+    groups = stored(components_.select(F.col("doc_id").alias("row"), "component_id").distinct(), "corpus_groups")
+    first = groups.join(ids, "row").groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row"))["row"].alias("row"))
+    copies = stored(groups.select("row").join(first, "row", "left_anti"), "corpus_copies")
+    kept = rows.join(copies, "row", "left_anti")
+    repeated = stored(ids.groupBy("row").count().where("count > 1").select("row"), "corpus_repeats")
+    if not repeated.isEmpty():
+        kept = kept.join(repeated, "row", "left_anti").unionByName(kept.join(repeated, "row", "left_semi").dropDuplicates(["row"]))
+    return kept.select("doc.*")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from vigilframe.llm.texts import stored
+from vigilframe.llm.texts import bind, running, stored
 
 SPANS = "array<struct<start:long,rank:int,end:long,kind:string>>"
 
@@ -51,18 +51,18 @@ def secret_spans(text: Column, rules: Sequence[Rule] = RULES) -> Column:
 
     def of(rank: int, rule: Rule) -> Column:
         pattern = F.lit(rule.pattern)
-        matches = F.arrays_zip(
-            F.split(text, rule.pattern, -1).alias("before"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("whole"),
-            F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"))
+        # What stands before each match, the matches and the lengths of the values in them.
+        parts = F.struct(
+            F.transform(F.split(text, rule.pattern, -1), lambda x: F.length(x).cast("long")).alias("before"),
+            F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), lambda x: F.length(x).cast("long")).alias("whole"),
+            F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.length).alias("value"))
 
-        def add(state: Column, match: Column) -> Column:
-            start = state["at"] + F.length(match["before"])
-            end = start + F.coalesce(F.length(match["whole"]), F.lit(0))
-            span = F.array(F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(rule.kind).alias("kind"))).cast(SPANS)
-            return F.struct(end.alias("at"), F.when(F.length(match["value"]) >= rule.least, F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
+        def spans(p: Column) -> Column:
+            ends = running(F.transform(p["whole"], lambda n, i: n + F.get(p["before"], i)), lambda a, b: a + b)
+            span = lambda end, i: F.struct((end - F.get(p["whole"], i)).alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(rule.kind).alias("kind"))
+            return bind(ends, lambda e: F.filter(F.transform(e, span), lambda _, i: F.get(p["value"], i) >= rule.least))
 
-        start = F.struct(F.lit(0).cast("long").alias("at"), none.alias("spans"))
-        return F.when(F.regexp_like(text, pattern), F.aggregate(matches, start, add, lambda state: state["spans"])).otherwise(none)
+        return F.when(F.regexp_like(text, pattern), bind(parts, spans)).otherwise(none)
 
     found = [of(rank, rule) for rank, rule in enumerate(rules)]
     return F.array_sort(F.flatten(F.array(*found)))
@@ -70,15 +70,24 @@ def secret_spans(text: Column, rules: Sequence[Rule] = RULES) -> Column:
 
 def mask_spans(text: Column, spans: Column, mask: str = "[secret]") -> Column:
     """``text`` with every span, or stretch of overlapping spans, replaced by ``mask``."""
+    # A place in the text is looked up within pieces of this many characters, not counted from the start.
+    size = 1000
 
-    def cut(state: Column, span: Column) -> Column:
-        gap = F.substring(text, (state["at"] + 1).cast("int"), F.greatest(span["start"] - state["at"], F.lit(0)).cast("int"))
-        apart = span["start"] >= state["at"]
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(apart, F.concat(state["text"], gap, F.lit(mask))).otherwise(state["text"]).alias("text"))
+    def masked(pieces: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            first = F.floor(start / size).cast("int")
+            own = F.array_join(F.slice(pieces, first + 1, F.floor(end / size).cast("int") - first + 1), "")
+            return F.substring(own, (start % size + 1).cast("int"), (end - start).cast("int"))
 
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text"))
-    rest = lambda state: F.concat(state["text"], F.substring(text, (state["at"] + 1).cast("int"), F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, cut, rest)).otherwise(text)
+        def joined(reach: Column) -> Column:
+            # How far the spans before each one reach; a span within that reach adds nothing.
+            before = lambda i: F.when(i == 0, F.lit(0).cast("long")).otherwise(F.get(reach, i - 1))
+            parts = F.transform(spans, lambda s, i: F.when(s["start"] >= before(i), F.concat(between(before(i), s["start"]), F.lit(mask))).otherwise(""))
+            return F.concat(F.array_join(parts, ""), between(F.get(reach, F.size(reach) - 1), F.length(text).cast("long")))
+
+        return bind(running(F.transform(spans, lambda s: s["end"]), F.greatest), joined)
+
+    return F.when(F.size(spans) > 0, bind(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{size}}}"), F.lit(0)), masked)).otherwise(text)
 
 
 def content_hash(text: Column) -> Column:
@@ -109,11 +118,29 @@ def scan_versions(versions: DataFrame, ledger_path: str, rules: Sequence[Rule] =
     addresses = stored(texts.select("doc_id", "content"), "secret_addresses")
 
     seen = _ledger(versions, ledger_path).where(F.col("rule_version") == rule_version)
+    # One version stands for each unseen content. Of those to scan and those to skip the shorter
+    # list is joined to the texts, so that these move only where both lists are long.
     unseen = addresses.groupBy("content").agg(F.min("doc_id").alias("doc_id")).join(seen, "content", "left_anti")
-    # One version stands for each unseen content; its text moves only if the unseen are many.
-    chosen = texts.alias("t").join(unseen.alias("u"), (F.col("t.content") == F.col("u.content")) & F.col("t.doc_id").eqNullSafe(F.col("u.doc_id")), "left_semi")
+    scan = stored(unseen, "secret_scans")
+    same = lambda a, b: (F.col(f"{a}.content") == F.col(f"{b}.content")) & F.col(f"{a}.doc_id").eqNullSafe(F.col(f"{b}.doc_id"))
+    skip = stored(addresses.distinct().alias("a").join(scan.alias("s"), same("a", "s"), "left_anti"), "secret_skips")
+    listed, how = (scan, "left_semi") if scan.count() < skip.count() else (skip, "left_anti")
+    chosen = texts.alias("t").join(listed.alias("l"), same("t", "l"), how)
     chosen.select("content", F.lit(rule_version).alias("rule_version"), secret_spans(F.col("text"), rules).alias("spans")).write.mode("append").parquet(ledger_path)
 
     # Equal rows are scanned each, so a content can be in the ledger more than once.
     found = _ledger(versions, ledger_path).where((F.col("rule_version") == rule_version) & (F.size("spans") > 0)).groupBy("content").agg(F.any_value("spans").alias("spans"))
     return addresses.join(found, "content", "left").select("doc_id", "content", F.coalesce("spans", F.array().cast(SPANS)).alias("spans"))
+
+
+def mask_secrets(docs: DataFrame, ledger_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with the secrets in their texts masked.
+
+    Texts without secrets stay as they are, null ones too, and so do all other columns. Rows are
+    matched by content, so those that repeat or lack an id are masked as well.
+    """
+    found = scan_versions(docs, ledger_path, id_col=id_col, text_col=text_col).where(F.size("spans") > 0)
+    secrets = stored(found.groupBy("content").agg(F.any_value("spans").alias("spans")), "secrets_to_mask")
+    joined = docs.join(secrets, content_hash(docs[text_col]) == secrets["content"], "left")
+    text = F.when(secrets["spans"].isNull(), docs[text_col]).otherwise(mask_spans(docs[text_col], secrets["spans"]))
+    return joined.select(*(text.alias(c) if c == text_col else docs[c] for c in docs.columns))

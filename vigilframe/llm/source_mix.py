@@ -206,8 +206,10 @@ def apply_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
     these three is dealt out evenly among them.
     """
     times = F.when(F.col("size") > 0, F.floor(F.col("taken") / F.col("size") + 0.5)).otherwise(0)
-    takes = mix.groupBy("row_key").agg(F.sum(times).alias("times"), F.count("*").alias("rows")).where("times > 0")
+    takes = stored(mix.groupBy("row_key").agg(F.sum(times).alias("times"), F.count("*").alias("rows")).where("times > 0"), "source_mix_takes")
     keyed = docs.select(F.struct("*").alias("doc"), _row_key(docs["doc_id"], F.xxhash64(F.coalesce(docs["text"], F.lit(""))), docs["source"]).alias("row_key"))
+    # Only rows that have an equal one are numbered, so that no other text moves for it.
     number = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
-    dealt = keyed.join(takes, "row_key").withColumn("own", F.floor((F.col("times") + F.col("rows") - number) / F.col("rows"))).where("own > 0")
-    return dealt.select("doc", F.explode(F.sequence(F.lit(1), "own"))).select("doc.*")
+    single = keyed.join(takes.where("rows = 1"), "row_key").select("doc", F.col("times").alias("own"))
+    equal = keyed.join(takes.where("rows > 1"), "row_key").select("doc", F.floor((F.col("times") + F.col("rows") - number) / F.col("rows")).alias("own"))
+    return single.unionByName(equal.where("own > 0")).select("doc", F.explode(F.sequence(F.lit(1), "own"))).select("doc.*")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,29 @@ def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBa
             start = end
 
 
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column], block: int = 256) -> Column:
+    """For each of ``values``, an array of longs, what ``combine`` (a sum or maximum) makes of it and all before it.
+
+    An array that grows in a fold is copied at every step, so the fold runs within blocks.
+    """
+
+    def fold(array: Column) -> Column:
+        add = lambda done, x: F.concat(done, F.array(F.coalesce(combine(F.get(done, F.size(done) - 1), x), x)))
+        return F.aggregate(array, F.array().cast("array<long>"), add)
+
+    def joined(parts: Column) -> Column:
+        before = fold(F.transform(parts, lambda p: F.get(p, F.size(p) - 1)))
+        return bind(before, lambda b: F.flatten(F.transform(parts, lambda p, i: F.transform(p, lambda x: F.when(i == 0, x).otherwise(combine(x, F.get(b, i - 1)))))))
+
+    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(values) - 1) / block).cast("int")), lambda b: fold(F.slice(values, b * block + 1, F.lit(block))))
+    return F.when(F.size(values) == 0, values).otherwise(bind(blocks, joined))
+
+
 def lower_ascii(text: Column) -> Column:
     """``text`` with A-Z in lower case and everything else as it is."""
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"

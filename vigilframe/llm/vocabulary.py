@@ -120,8 +120,10 @@ class Vocabulary:
         words, rare, lower = re.compile(pattern).findall, re.compile("[\u0250-\U0010ffff]").search, change is not None
 
         def split(piece: str) -> list[bytes]:
-            if piece.isascii() or not rare(piece):
-                return [word.encode() for word in words(piece.lower() if lower else piece)]
+            small = piece.lower() if lower else piece
+            # A common capital can have a rare small letter.
+            if piece.isascii() or not rare(piece + small):
+                return [word.encode() for word in words(small)]
             piece = change.normalize_str(piece) if lower else piece
             return [bytes(map(names.__getitem__, word)) for word, _ in cut(piece)]
 
