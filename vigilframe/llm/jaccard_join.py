@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigilframe.llm.components import components
-from vigilframe.llm.texts import stored, text_slices
+from vigilframe.llm.texts import likely_among, stored, text_slices
 
 #: Sets and n-grams in a block of rows, and columns that are multiplied at a time.
 BLOCK_ROWS, BLOCK_GRAMS, BLOCK_COLUMNS = 1000, 500_000, 4096
@@ -281,8 +281,7 @@ def keep_one_copy(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     groups = stored(components_.select(F.col("doc_id").alias("row"), "component_id").distinct(), "corpus_groups")
     first = groups.join(ids, "row").groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row"))["row"].alias("row"))
     copies = stored(groups.select("row").join(first, "row", "left_anti"), "corpus_copies")
-    kept = rows.join(copies, "row", "left_anti")
-    repeated = stored(ids.groupBy("row").count().where("count > 1").select("row"), "corpus_repeats")
-    if not repeated.isEmpty():
-        kept = kept.join(repeated, "row", "left_anti").unionByName(kept.join(repeated, "row", "left_semi").dropDuplicates(["row"]))
-    return kept.select("doc.*")
+    # Rows that are equal in id and text have one number; they too are left to the join, which most rows can do without.
+    repeated = ids.groupBy("row").count().where("count > 1").select("row")
+    likely = likely_among(copies.unionAll(repeated))(F.col("row"))
+    return rows.where(~likely).unionByName(rows.where(likely).join(copies, "row", "left_anti").dropDuplicates(["row"])).select("doc.*")

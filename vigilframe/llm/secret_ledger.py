@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from vigilframe.llm.texts import bind, running, stored
+from vigilframe.llm.texts import bind, likely_among, running, stored
 
 SPANS = "array<struct<start:long,rank:int,end:long,kind:string>>"
 
@@ -119,13 +119,17 @@ def scan_versions(versions: DataFrame, ledger_path: str, rules: Sequence[Rule] =
 
     seen = _ledger(versions, ledger_path).where(F.col("rule_version") == rule_version)
     # One version stands for each unseen content. Of those to scan and those to skip the shorter
-    # list is joined to the texts, so that these move only where both lists are long.
+    # list is joined to the texts, and only to texts that are likely in it, so that few texts move.
     unseen = addresses.groupBy("content").agg(F.min("doc_id").alias("doc_id")).join(seen, "content", "left_anti")
-    scan = stored(unseen, "secret_scans")
+    scan = stored(unseen.select("content", "doc_id"), "secret_scans")
     same = lambda a, b: (F.col(f"{a}.content") == F.col(f"{b}.content")) & F.col(f"{a}.doc_id").eqNullSafe(F.col(f"{b}.doc_id"))
-    skip = stored(addresses.distinct().alias("a").join(scan.alias("s"), same("a", "s"), "left_anti"), "secret_skips")
-    listed, how = (scan, "left_semi") if scan.count() < skip.count() else (skip, "left_anti")
-    chosen = texts.alias("t").join(listed.alias("l"), same("t", "l"), how)
+    skip = stored(addresses.select("content", "doc_id").distinct().alias("a").join(scan.alias("s"), same("a", "s"), "left_anti"), "secret_skips")
+    few = scan.count() < skip.count()
+    listed = scan if few else skip
+    likely = likely_among(listed)(F.col("content"), F.col("doc_id"))
+    chosen = texts.where(likely).alias("t").join(listed.alias("l"), same("t", "l"), "left_semi" if few else "left_anti")
+    if not few:
+        chosen = chosen.unionByName(texts.where(~likely))
     chosen.select("content", F.lit(rule_version).alias("rule_version"), secret_spans(F.col("text"), rules).alias("spans")).write.mode("append").parquet(ledger_path)
 
     # Equal rows are scanned each, so a content can be in the ledger more than once.
@@ -141,6 +145,8 @@ def mask_secrets(docs: DataFrame, ledger_path: str, id_col: str = "doc_id", text
     """
     found = scan_versions(docs, ledger_path, id_col=id_col, text_col=text_col).where(F.size("spans") > 0)
     secrets = stored(found.groupBy("content").agg(F.any_value("spans").alias("spans")), "secrets_to_mask")
-    joined = docs.join(secrets, content_hash(docs[text_col]) == secrets["content"], "left")
+    content = content_hash(docs[text_col])
+    likely = likely_among(secrets.select("content"))(content)
+    joined = docs.where(likely).join(secrets, content == secrets["content"], "left")
     text = F.when(secrets["spans"].isNull(), docs[text_col]).otherwise(mask_spans(docs[text_col], secrets["spans"]))
-    return joined.select(*(text.alias(c) if c == text_col else docs[c] for c in docs.columns))
+    return joined.select(*(text.alias(c) if c == text_col else docs[c] for c in docs.columns)).unionByName(docs.where(~likely))

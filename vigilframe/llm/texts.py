@@ -62,6 +62,24 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, upper, upper.lower())
 
 
+def likely_among(keys: DataFrame, words: int = 1 << 17) -> Callable[..., Column]:
+    """A test by which most rows are left out of a join with ``keys`` before they move.
+
+    The test takes columns like those of ``keys`` and is true for all its rows, and for others in
+    proportion to their number. It holds ``words`` times 64 bits, however many keys there are; once
+    these are full it leaves out nothing.
+    """
+    word = lambda *key: F.pmod(F.xxhash64(*key), F.lit(words)).cast("int")
+    bit = lambda *key: F.shiftrightunsigned(F.xxhash64(*key), 58).cast("int")
+    one = F.expr("shiftleft(1L, place)")
+    found = keys.select(word(*keys.columns).alias("word"), bit(*keys.columns).alias("place")).groupBy("word").agg(F.bit_or(one).alias("bits")).collect()
+    bits = ["0"] * words
+    for row in found:
+        bits[row.word] = str(row.bits)
+    table = F.split(F.lit(",".join(bits)), ",").cast("array<long>")
+    return lambda *key: F.getbit(F.get(table, word(*key)), bit(*key)) == 1
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as a table in the shared folder and read back, which ends its lineage."""
     path = run_folder(df.sparkSession, name)
