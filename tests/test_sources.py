@@ -92,7 +92,10 @@ def test_damaged_workbook_does_not_stop_the_others(spark):
     bad = _workbook([["id"], [7]]).replace(b"<v>7</v>", b"<v>9</v>")
     rows = [(i, "R", f"/x/{i}.xlsx", len(c), bytearray(c)) for i, c in enumerate([bad, good])]
     files_table = spark.createDataFrame(rows, "file_id long, report_id string, path string, length long, content binary")
-    assert [(r.file_id, r.value) for r in files.scan_workbooks(files_table).collect()] == [(1, "y")]
+    out = run_folder(spark, "test_scan")
+    assert [(r.file_id, r.value) for r in files.scan_files(files_table, "xlsx", out).collect()] == [(1, "y")]
+    (reject,) = spark.read.parquet(f"{out}/rejects").collect()
+    assert (reject.file_id, reject.reason) == (0, "unreadable") and len(reject.detail) > len("unreadable: ")
     assert {r.file_id: r.reason for r in files.file_rejects(files_table).collect()}[0] == "unreadable"
 
 
@@ -186,3 +189,13 @@ def test_write_reports_reads_back_every_text_in_order(spark, request, folder):
 def test_dataset_fingerprint_matches_duckdb(spark, request, folder):
     tables = request.getfixturevalue(folder)
     assert_same(jobs.dataset_fingerprint(spark, tables), tables, files_sql.DATASET_FINGERPRINT)
+
+
+def test_scan_records_every_bad_file_with_its_reason(spark):
+    # Made-up contents, some deliberately malformed.
+    contents = [b"", b"a,b\n", b"a,b\n1,2,3\n", b"\xff\xfe,b\n1,2\n", b"a,b\n1,\n"]
+    rows = [(i, "R", f"/x/{i}.CSV", len(c), bytearray(c)) for i, c in enumerate(contents)] + [(9, "R", "/x/9.txt", 1, bytearray(b"x"))]
+    files_table = spark.createDataFrame(rows, "file_id long, report_id string, path string, length long, content binary")
+    out = run_folder(spark, "test_scan")
+    assert {(r.file_id, r.column, r.value) for r in files.scan_files(files_table, "csv", out).collect()} == {(4, "a", "1"), (4, "b", None)}
+    assert {r.file_id: r.reason for r in spark.read.parquet(f"{out}/rejects").collect()} == {0: "empty_file", 1: "no_rows", 2: "unreadable", 3: "unreadable"}

@@ -25,12 +25,14 @@ from vigilframe.operators import normalize as N
 from vigilframe.operators import quality as Q
 from vigilframe.operators import report as RP
 from vigilframe.operators import review as RV
+from vigilframe.operators import tracing as TR
 from vigilframe.plans import analyze as PA
 from vigilframe.plans import generate as PG
 from vigilframe.plans import ingest as PI
 from vigilframe.plans import review as PR
 from vigilframe.sources import files as FS
 from vigilframe.sources import sinks
+from vigilframe.streaming import figures as SF
 from vigilframe.streaming import incremental as ST
 from vigilframe.tables import has_shared_dir, read_table, run_folder, state_folder, watched
 
@@ -234,6 +236,11 @@ def missing_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
                               evidence_table(spark, tables_dir))
 
 
+def figure_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cases behind every figure, its items and how often each case counts there."""
+    return TR.figure_sources(_cases(spark, tables_dir), _reactions(spark, tables_dir))
+
+
 # ------------------------------------------------------------------------------- quality
 
 
@@ -415,13 +422,13 @@ def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw cells of every readable landed CSV file."""
-    return FS.scan_csv(_files(spark, tables_dir))
+    """Raw cells of every readable landed CSV file; the others are recorded with the reason."""
+    return FS.scan_files(_files(spark, tables_dir), "csv", run_folder(spark, "scan_csv"))
 
 
 def scan_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw cells of the first sheet of every readable landed workbook."""
-    return FS.scan_workbooks(_files(spark, tables_dir))
+    """Raw cells of the first sheet of every readable landed workbook; the others are recorded with the reason."""
+    return FS.scan_files(_files(spark, tables_dir), "xlsx", run_folder(spark, "scan_workbooks"))
 
 
 def dataset_fingerprint(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -584,6 +591,11 @@ def streaming_case_table(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    state_folder(spark, "streaming_case_table", tables_dir))
 
 
+def live_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The figures of every report, kept current from a stream of landed files."""
+    return SF.live_figures(spark, *watched(spark, tables_dir, "listing_files"), state_folder(spark, "live_figures", tables_dir))
+
+
 def streaming_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly case counts and deltas kept current from a stream of listing files."""
     return ST.streaming_monthly_trend(spark, *watched(spark, tables_dir, "line_listing"),

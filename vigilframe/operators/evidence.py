@@ -21,16 +21,10 @@ def _provenance(statistic: str, spec: ReportSpec) -> Column:
                     F.substring(F.coalesce(F.col("fingerprint"), F.lit("unknown")), 1, 8))
 
 
-def _case_figures(cases: DataFrame, spec: ReportSpec) -> DataFrame:
-    """Every case statistic per report from one pass over the case table.
-
-    Each case expands into one labelled row per breakdown (age group, sex, country,
-    reporter), its seriousness and expedited labels, and its month and date when dated;
-    one aggregation counts (report, dimension, label) and a second folds them into one
-    row per report. The number of labels per report is bounded by the value domains and
-    the calendar, never by the number of cases.
-    """
-    rid = spec.report_col
+def case_labels() -> Column:
+    """What a case counts under, as dimension ``d`` and label ``l``: one for each breakdown (age
+    group, sex, country, reporter), its seriousness and expedited labels, and its month and date
+    when dated."""
     dated = F.col("received_date").isNotNull()
     labels = [F.struct(F.lit(dim).alias("d"), F.coalesce(F.col(col), F.lit("unknown")).alias("l"))
               for dim, col in M.CASE_DIMENSIONS]
@@ -42,10 +36,29 @@ def _case_figures(cases: DataFrame, spec: ReportSpec) -> DataFrame:
         F.when(dated, F.struct(F.lit("date").alias("d"),
                                F.date_format("received_date", "yyyy-MM-dd").alias("l"))),
     ]
-    counts = (cases.select(rid, F.explode(F.array(*labels)).alias("_x"))
-              .where(F.col("_x").isNotNull())
-              .groupBy(rid, F.col("_x.d").alias("d"), F.col("_x.l").alias("l"))
-              .agg(F.count(F.lit(1)).alias("n")))
+    return F.array_compact(F.array(*labels))
+
+
+def reaction_labels() -> Column:
+    """What a reaction row counts under: its outcome, its term, and that again if it is serious."""
+    return F.array_compact(F.array(
+        F.struct(F.lit("outcome").alias("d"), F.col("outcome").alias("l")),
+        F.struct(F.lit("term").alias("d"), F.col("term").alias("l")),
+        F.when(F.col("serious_norm") == "serious",
+               F.struct(F.lit("serious_term").alias("d"), F.col("term").alias("l")))))
+
+
+def label_counts(rows: DataFrame, labels: Column, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Rows per report, dimension and label. The number of labels per report is bounded by the value
+    domains, the terms and the calendar, never by the number of rows; counts of parts add up."""
+    return (rows.select(spec.report_col, F.explode(labels).alias("_x"))
+            .groupBy(spec.report_col, F.col("_x.d").alias("d"), F.col("_x.l").alias("l"))
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
+def _case_figures(counts: DataFrame, spec: ReportSpec) -> DataFrame:
+    """Every case statistic, one row per report, from the counts of case labels."""
+    rid = spec.report_col
     d, lab, n = F.col("d"), F.col("l"), F.col("n")
     zero = F.lit(0).cast("bigint")
 
@@ -68,18 +81,10 @@ def _case_figures(cases: DataFrame, spec: ReportSpec) -> DataFrame:
     )
 
 
-def _reaction_figures(reactions: DataFrame, spec: ReportSpec) -> DataFrame:
-    """Outcome counts and the top terms (all rows, serious rows) per report, from one pass
-    over the reaction table; the top-k window runs on (report, term) counts."""
+def _reaction_figures(counts: DataFrame, spec: ReportSpec) -> DataFrame:
+    """Outcome counts and the top terms (all rows, serious rows) per report, from the counts of
+    reaction labels; the top-k window runs on (report, term) counts."""
     rid = spec.report_col
-    labels = F.array(
-        F.struct(F.lit("outcome").alias("d"), F.col("outcome").alias("l")),
-        F.struct(F.lit("term").alias("d"), F.col("term").alias("l")),
-        F.when(F.col("serious_norm") == "serious",
-               F.struct(F.lit("serious_term").alias("d"), F.col("term").alias("l"))))
-    counts = (reactions.select(rid, F.explode(labels).alias("_x")).where(F.col("_x").isNotNull())
-              .groupBy(rid, F.col("_x.d").alias("d"), F.col("_x.l").alias("l"))
-              .agg(F.count(F.lit(1)).alias("n")))
     w = Window.partitionBy(rid, "d").orderBy(F.desc("n"), F.asc("l"))
     # Only terms are ranked, so each task keeps the first few of its terms before the shuffle.
     top = counts.where("d <> 'outcome'").withColumn("_r", F.row_number().over(w)).where(
@@ -109,14 +114,23 @@ def evidence_table(report_rows: DataFrame, cases: DataFrame, reactions: DataFram
                    spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     """Fifteen evidence rows per report of ``report_rows`` (report_id, fingerprint).
 
-    All statistics are first reduced to one wide row per report -- one fused aggregation
-    over cases, one over reactions, joined to the report list -- then unpivoted, so a
-    report with no serious case, no date or no reaction still gets every row.
+    One aggregation counts the labels of all cases, one those of all reactions.
+    """
+    return evidence_of_counts(report_rows, label_counts(cases, case_labels(), spec),
+                              label_counts(reactions, reaction_labels(), spec), spec)
+
+
+def evidence_of_counts(report_rows: DataFrame, case_counts: DataFrame, reaction_counts: DataFrame,
+                       spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Fifteen evidence rows per report from the counts of its labels.
+
+    Counts are first folded to one wide row per report, joined to the report list, then
+    unpivoted, so a report with no serious case, no date or no reaction still gets every row.
     """
     rid = spec.report_col
     wide = (report_rows.select(rid, "fingerprint")
-            .join(_case_figures(cases, spec), rid, "left")
-            .join(_reaction_figures(reactions, spec), rid, "left"))
+            .join(_case_figures(case_counts, spec), rid, "left")
+            .join(_reaction_figures(reaction_counts, spec), rid, "left"))
 
     def lst(c: str) -> Column:
         return F.coalesce(F.col(c), F.array())
@@ -186,9 +200,13 @@ def limitations_of(report_specs: DataFrame | None, spec: ReportSpec = DEFAULT_SP
 
 def evidence_packets(evidence: DataFrame, report_specs: DataFrame | None,
                      spec: ReportSpec = DEFAULT_SPEC,
-                     sections: list[str] | None = None) -> DataFrame:
+                     sections: list[str] | None = None,
+                     case_ids: DataFrame | None = None) -> DataFrame:
     """Per report and section: its declared evidence rows in order, plus the limitations.
 
+    ``case_ids`` (report_id, section, case_ids) may name source cases of a section. They then
+    stand in a column of that name, and prompts list them; without it there is no such column.
+
     ``evidence`` is the output of :func:`evidence_table` (every report has every id). Each
     evidence row is expanded into the packet places that declare it -- a narrow explode,
     no join -- and the report's first id also carries the rows of the sections that
@@ -226,9 +244,13 @@ def evidence_packets(evidence: DataFrame, report_specs: DataFrame | None,
         packets = packets.join(lims, rid, "left")
     else:
         packets = packets.withColumn("limitations", F.lit(None).cast("array<string>"))
+    named = []
+    if case_ids is not None:
+        packets = packets.join(case_ids.select(rid, "section", "case_ids"), [rid, "section"], "left")
+        named = ["case_ids"]
     return packets.select(
         rid, "section", F.col("ord").cast("int").alias("ord"), "evidence_id", "value", "kind",
-        F.coalesce(F.col("limitations"), F.array().cast("array<string>")).alias("limitations"),
+        F.coalesce(F.col("limitations"), F.array().cast("array<string>")).alias("limitations"), *named,
     )
 
 

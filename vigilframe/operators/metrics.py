@@ -26,10 +26,11 @@ def _zero() -> Column:
 
 
 def reports(listing: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
-    """One row per report present in the listing, with its raw row count and a content
-    fingerprint (order-independent XOR of per-row 64-bit hashes; row numbers are unique,
-    so no two rows cancel)."""
-    row_hash = F.xxhash64(*[F.col(c) for c in listing.columns])
+    """One row per report present in the listing, with its raw row count and a fingerprint of what
+    was loaded: an order-independent XOR of hashes of the rows' numbers, files and load times.
+    Stored rows don't change, so their cells need not be read for it; row numbers are unique, so no
+    two rows cancel."""
+    row_hash = F.xxhash64(*[F.col(c) for c in spec.load_columns if c in listing.columns])
     return listing.groupBy(spec.report_col).agg(
         F.count(F.lit(1)).alias("raw_rows"),
         F.lower(F.lpad(F.hex(F.bit_xor(row_hash)), 16, "0")).alias("fingerprint"),

@@ -44,7 +44,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 # Version of the stored-state layouts; part of every state folder's name, so state written
 # by an older layout is never resumed.
-STATE_FORMAT = 5
+STATE_FORMAT = 6
 
 
 def state_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
