@@ -28,6 +28,7 @@ from vigilframe.operators import review as RV
 from vigilframe.operators import tracing as TR
 from vigilframe.plans import analyze as PA
 from vigilframe.plans import generate as PG
+from vigilframe.plans import history as PH
 from vigilframe.plans import ingest as PI
 from vigilframe.plans import review as PR
 from vigilframe.sources import files as FS
@@ -241,6 +242,11 @@ def figure_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TR.figure_sources(_cases(spark, tables_dir), _reactions(spark, tables_dir))
 
 
+def evidence_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every figure that changed from one month's data lock to the next, with the value before."""
+    return PH.update_history(_listing(spark, tables_dir), state_folder(spark, "evidence_history", tables_dir), run_folder(spark, "evidence_history"))
+
+
 # ------------------------------------------------------------------------------- quality
 
 
@@ -274,6 +280,13 @@ def validate_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PA.store(Q.validate_listing(_listing(spark, tables_dir)), f"{run_folder(spark, 'validate_listing')}/findings")
 
 
+def quarantine_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw rows that make reports invalid, with the reason for each; clean rows are stored beside them."""
+    out, listing = run_folder(spark, "quarantine_listing"), _listing(spark, tables_dir)
+    PA.store(Q.clean_rows(listing), f"{out}/clean")
+    return PA.store(Q.quarantined_rows(listing), f"{out}/quarantined")
+
+
 # -------------------------------------------------------------------------- text audit
 
 
