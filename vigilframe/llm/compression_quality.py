@@ -62,8 +62,9 @@ def score_quality(docs: DataFrame, labelled: DataFrame, per_label: int = 2000, d
 
     ``labelled`` has ``doc_id`` and ``label`` (1 good, 0 bad). The model is fitted on at most
     ``per_label`` of its documents for each label, chosen by a hash of their ids, and at most
-    ``sample_chars`` characters from the middle of each; half of them fill the dictionaries and
-    half fit the curve. Ids with a null or with both labels are not learnt from.
+    ``sample_chars`` characters of each, in eight pieces from its beginning to its end; half of them fill the dictionaries and
+    half fit the curve. Ids with a null or with both labels are not learnt from;
+    of several texts with one id the first in code point order is.
 
     A null or empty text scores as its measures of zero do. With too few examples of a label
     every score is the share of good ones (0.5 if there is none). Repeated rows and null ids are
@@ -73,9 +74,11 @@ def score_quality(docs: DataFrame, labelled: DataFrame, per_label: int = 2000, d
     labels = labelled.where("doc_id IS NOT NULL AND label IN (0, 1)").groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("most")).where("label = most").drop("most")
     order = F.xxhash64("doc_id")
     chosen = labels.where("label = 1").orderBy(order, "doc_id").limit(per_label).unionAll(labels.where("label = 0").orderBy(order, "doc_id").limit(per_label))
-    middle = F.substring("text", F.greatest(F.lit(1), F.length("text") / 2 - sample_chars // 2).cast("int"), F.lit(sample_chars))
+    piece = sample_chars // 8
+    spread = lambda i: F.substring("text", (1 + i * (F.length("text") - piece) / 7).cast("int"), F.lit(piece))
+    sample = F.when(F.length("text") <= sample_chars, F.col("text")).otherwise(F.array_join(F.transform(F.sequence(F.lit(0), F.lit(7)), spread), ""))
     # At most 2 * per_label rows are chosen, so they fit in a broadcast.
-    rows = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "label", middle.alias("text")).dropDuplicates(["doc_id"]).orderBy(order, "doc_id").collect()
+    rows = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "label", sample.alias("text")).groupBy("doc_id", "label").agg(F.min("text").alias("text")).orderBy(order, "doc_id").collect()
     by_label = [[r.text for r in rows if r.label == label] for label in (0, 1)]
     share = len(by_label[1]) / len(rows) if rows else 0.5
     try:
