@@ -64,6 +64,11 @@ def report_manifest(report_rows: DataFrame, latest: DataFrame, templates_version
     )
 
 
+def _cell(text: Column) -> Column:
+    """``text`` as the cell of a table: bars are escaped, line breaks are blanks."""
+    return F.regexp_replace(F.replace(text, F.lit("|"), F.lit("\\|")), r"[\r\n]+", " ")
+
+
 def _explode_lines(df: DataFrame, block: Column | int, part: Column | int, lines: Column,
                    spec: ReportSpec) -> DataFrame:
     """One output line per element of ``lines``, ``ord`` its position."""
@@ -102,7 +107,7 @@ def header_lines(ready: DataFrame, report_specs: DataFrame, period: DataFrame,
     product = F.coalesce(F.trim(F.col("product_name")), F.lit(NOT_SUPPLIED))
 
     def row(label: str, value: Column) -> Column:
-        return F.concat(F.lit(f"| {label} | "), F.coalesce(value, F.lit(NOT_SUPPLIED)),
+        return F.concat(F.lit(f"| {label} | "), F.coalesce(_cell(value), F.lit(NOT_SUPPLIED)),
                         F.lit(" |"))
 
     lines = F.array(
@@ -155,16 +160,16 @@ def table_lines(ready: DataFrame, breakdowns: DataFrame, top: DataFrame,
     for part, (dim, title) in enumerate(dims, start=1):
         rows = breakdowns.where(F.col("dimension") == dim).join(keep, rid, "left_semi")
         pieces.append(_table_lines(rows, 2, part, title, f"| {title} | Cases |", "rank",
-                                   F.concat(F.col("label"), F.lit(" | "),
+                                   F.concat(_cell(F.col("label")), F.lit(" | "),
                                             F.format_number("n", 0)), spec))
-    term_cells = F.concat(F.col("rank").cast("string"), F.lit(" | "), F.col("term"),
+    term_cells = F.concat(F.col("rank").cast("string"), F.lit(" | "), _cell(F.col("term")),
                           F.lit(" | "), F.format_number("n_reactions", 0))
     pieces.append(_table_lines(top.join(keep, rid, "left_semi"), 3, 1,
                                "Most frequent reactions", "| Rank | Term | Reactions |",
                                "rank", term_cells, spec))
     outcomes = breakdowns.where(F.col("dimension") == "outcome").join(keep, rid, "left_semi")
     pieces.append(_table_lines(outcomes, 3, 2, "Outcomes", "| Outcome | Reactions |", "rank",
-                               F.concat(F.col("label"), F.lit(" | "),
+                               F.concat(_cell(F.col("label")), F.lit(" | "),
                                         F.format_number("n", 0)), spec))
     pieces.append(_table_lines(top_serious.join(keep, rid, "left_semi"), 4, 1,
                                "Most frequent reactions in serious reports",
@@ -195,8 +200,8 @@ def case_index_lines(ready: DataFrame, listing: DataFrame, report_specs: DataFra
         F.lit("| Case | Received | Seriousness | Expedited | Sex | Age group | Country | "
               "Reactions |"),
         F.lit("| --- | --- | --- | --- | --- | --- | --- | --- |")), spec)
-    cells = F.concat_ws(" | ", "safetyreportid", "received", "seriousness", "expedited", "sex",
-                        "age_bucket", "country", "reactions")
+    cells = F.concat_ws(" | ", *[_cell(F.col(c)) for c in (
+        "safetyreportid", "received", "seriousness", "expedited", "sex", "age_bucket", "country", "reactions")])
     body = listing.join(keep, rid, "left_semi").select(
         rid, F.lit(block).alias("block"), F.lit(1).alias("part"), F.col("ord").cast("bigint"),
         F.concat(F.lit("| "), cells, F.lit(" |")).alias("line"))
