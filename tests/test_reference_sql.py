@@ -46,6 +46,8 @@ CASES = [
     ("check_token_alignment", R.CHECK_TOKEN_ALIGNMENT, None),
     ("check_missing_values", R.CHECK_MISSING_VALUES, None),
     ("validate_listing", R.VALIDATE_LISTING, None),
+    ("interval_tabulation", R.INTERVAL_TABULATION, None),
+    ("understated_cases", R.UNDERSTATED_CASES, None),
 ]
 
 

@@ -25,6 +25,7 @@ from vigilframe.operators import normalize as N
 from vigilframe.operators import quality as Q
 from vigilframe.operators import report as RP
 from vigilframe.operators import review as RV
+from vigilframe.operators import surveillance as SU
 from vigilframe.operators import tracing as TR
 from vigilframe.plans import analyze as PA
 from vigilframe.plans import generate as PG
@@ -216,6 +217,16 @@ def expedited_timeliness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.expedited_timeliness(N.dedup_cases(_listing(spark, tables_dir)))
 
 
+def interval_tabulation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reaction rows per term in each quarter and up to its end, all and serious."""
+    return SU.interval_tabulation(_reactions(spark, tables_dir))
+
+
+def understated_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cases not marked serious although a row names a seriousness criterion or a fatal outcome."""
+    return SU.understated_cases(_listing(spark, tables_dir))
+
+
 # ------------------------------------------------------------------------------ evidence
 
 

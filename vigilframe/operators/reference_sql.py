@@ -468,3 +468,30 @@ REACTION_OUTCOME_MATRIX = f"""WITH top AS ({TOP_REACTIONS}), {_REACTIONS}
 SELECT r.report_id, t.rank, r.term, r.outcome, CAST(count(*) AS BIGINT) AS n_reactions
 FROM reactions r JOIN top t ON t.report_id = r.report_id AND t.term = r.term
 GROUP BY ALL"""
+
+INTERVAL_TABULATION = f"""WITH {_REACTIONS},
+dated AS (
+  SELECT report_id, term, serious_norm, year(received_date) || '-Q' || quarter(received_date) AS quarter
+  FROM reactions WHERE received_date IS NOT NULL),
+listed AS (SELECT DISTINCT q.report_id, q.quarter, t.term
+  FROM (SELECT DISTINCT report_id, quarter FROM dated) q
+  JOIN dated t ON t.report_id = q.report_id AND t.quarter <= q.quarter)
+SELECT l.report_id, l.quarter, l.term,
+  count_if(d.quarter = l.quarter)::BIGINT AS n_reactions,
+  count_if(d.quarter = l.quarter AND d.serious_norm = 'serious')::BIGINT AS n_serious,
+  count(*)::BIGINT AS cum_reactions,
+  count_if(d.serious_norm = 'serious')::BIGINT AS cum_serious
+FROM listed l JOIN dated d ON d.report_id = l.report_id AND d.term = l.term AND d.quarter <= l.quarter
+GROUP BY ALL"""
+
+_CRITERIA = ("seriousnessdeath", "seriousnesslifethreatening", "seriousnesshospitalization", "seriousnessdisabling", "seriousnesscongenitalanomali", "seriousnessother")
+
+UNDERSTATED_CASES = f"""WITH cases AS ({CASE_TABLE}), reactions AS ({REACTION_TABLE}),
+given AS (
+  {" UNION ALL ".join(f"SELECT report_id, safetyreportid, row_no, {i} AS place, '{c}' AS name FROM line_listing WHERE {c} = 'yes'" for i, c in enumerate(_CRITERIA))}
+  UNION ALL SELECT report_id, safetyreportid, row_no, 9, 'fatal' FROM reactions WHERE outcome = 'fatal'),
+named AS (
+  SELECT report_id, safetyreportid, list_transform(list_sort(list(DISTINCT {{'p': place, 'n': name}})), lambda x: x.n) AS criteria, min(row_no) AS first_seen
+  FROM given GROUP BY ALL)
+SELECT c.report_id, c.safetyreportid, c.serious_norm, c.expedited_norm, c.received_date, n.criteria, n.first_seen
+FROM cases c JOIN named n USING (report_id, safetyreportid) WHERE c.serious_norm IN ('not_serious', 'unknown')"""
