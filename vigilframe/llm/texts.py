@@ -62,7 +62,7 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, upper, upper.lower())
 
 
-def likely_among(keys: DataFrame, words: int = 1 << 17) -> Callable[..., Column]:
+def likely_among(keys: DataFrame, words: int = 1 << 14) -> Callable[..., Column]:
     """A test by which most rows are left out of a join with ``keys`` before they move.
 
     The test takes columns like those of ``keys`` and is true for all its rows, and for others in
