@@ -17,10 +17,10 @@ from vigilframe.llm.texts import id_and_text, text_slices
 from vigilframe.llm.vocabulary import NO_RANK, SPACE, Vocabulary
 
 #: Leaves of the trees that are merged together.
-LEAVES = 1 << 20
+LEAVES = 1 << 18
 
 #: Pieces whose ids a task remembers.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 _NONE = np.int64(NO_RANK) << 32
 
@@ -92,8 +92,8 @@ def encode_words(vocabulary: Vocabulary, words: list[bytes]) -> list[bytes]:
     return result
 
 
-def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row for each document: ``doc_id``, its token ``ids`` and the text ``decoded`` from them.
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text", decode: bool = True) -> DataFrame:
+    """One row for each document: ``doc_id``, its token ``ids`` and, unless ``decode`` is false, the text ``decoded`` from them.
 
     Ids equal those of the ``tokenizers`` library without added special tokens; special strings
     inside a text become their own ids. Decoding joins the tokens with blanks, as the library
@@ -119,7 +119,9 @@ def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "do
             coded = [np.frombuffer(b"".join(map(known.__getitem__, p)), np.int32) for p in pieces]
             offsets = np.cumsum([0, *map(len, coded)]).astype(np.int32)
             ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(coded)))
-            decoded = pa.array([" ".join(token_of[c].tolist()) for c in coded], pa.string())
-            yield pa.RecordBatch.from_arrays([rows.column(0), ids, decoded], ["doc_id", "ids", "decoded"])
+            decoded = [pa.array([" ".join(token_of[c].tolist()) for c in coded], pa.string())] if decode else []
+            yield pa.RecordBatch.from_arrays([rows.column(0), ids, *decoded], names)
 
-    return id_and_text(docs, id_col, text_col).mapInArrow(encode, "doc_id long, ids array<int>, decoded string")
+    names = ["doc_id", "ids", "decoded"] if decode else ["doc_id", "ids"]
+    schema = "doc_id long, ids array<int>" + ", decoded string" * decode
+    return id_and_text(docs, id_col, text_col).mapInArrow(encode, schema)
