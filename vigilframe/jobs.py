@@ -31,6 +31,7 @@ from vigilframe.plans import analyze as PA
 from vigilframe.plans import generate as PG
 from vigilframe.plans import history as PH
 from vigilframe.plans import ingest as PI
+from vigilframe.plans import refresh as PF
 from vigilframe.plans import review as PR
 from vigilframe.sources import files as FS
 from vigilframe.sources import sinks
@@ -560,6 +561,17 @@ def generate_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
                                review_root=state_folder(spark, "review_state", tables_dir))
 
 
+def refresh_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The routine run: outdated texts are renewed, their review reopened, and changed reports written.
+
+    It continues from its last run over the same folder, so a second one right after keeps every section.
+    """
+    return PF.refresh_reports(
+        _listing(spark, tables_dir), _specs(spark, tables_dir), read_table(spark, tables_dir, "prompt_templates"),
+        _narratives(spark, tables_dir), read_table(spark, tables_dir, "review_events"),
+        run_folder(spark, "refresh_reports"), state_folder(spark, "refreshed_reports", tables_dir), _now())
+
+
 def report_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One lineage row per report: dataset hash, versions, model, time, evidence ids."""
     listing = _listing(spark, tables_dir)

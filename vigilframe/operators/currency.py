@@ -67,17 +67,19 @@ def versions_to_compare(texts: DataFrame, listing: DataFrame, spec: ReportSpec =
         rid, "written_at", F.concat_ws("|", rid, F.unix_micros("written_at")).alias("version"))
 
 
-def outdated_sections(texts: DataFrame, versions: DataFrame, listing: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+def outdated_sections(texts: DataFrame, versions: DataFrame, listing: DataFrame, spec: ReportSpec = DEFAULT_SPEC,
+                      evidence: DataFrame | None = None) -> DataFrame:
     """Per current text: its evidence that changed since it was written, and what to redo.
 
     ``versions`` (:func:`versions_to_compare`, read from storage) holds at most one moment per
     section. The rows that a report had at such a moment are evaluated as a report of their own, so
     all moments share one run of the statistics, and reports without new rows take no part.
+    ``evidence`` is the evidence table of ``listing``, if the caller has it.
     """
     rid = spec.report_col
     then_rows = listing.join(versions, rid).where("loaded_at <= written_at").drop(rid, "written_at").withColumnRenamed("version", rid)
     then = _values(then_rows, spec).select(F.col(rid).alias("version"), "evidence_id", F.col("value").alias("then"))
-    now = _values(listing, spec).select(rid, "evidence_id", F.col("value").alias("now"))
+    now = (_values(listing, spec) if evidence is None else evidence).select(rid, "evidence_id", F.col("value").alias("now"))
     changed = versions.join(now, rid).join(then, ["version", "evidence_id"], "left").where(
         ~F.col("now").eqNullSafe(F.col("then"))).groupBy(rid, "written_at").agg(F.collect_set("evidence_id").alias("_changed"))
     declared = F.create_map(*[x for s in spec.sections for x in (

@@ -29,6 +29,15 @@ def prompt_version(templates: DataFrame) -> str:
     return templates.agg(F.substring(F.sha2(joined, 256), 1, 12).alias("v")).first()["v"]
 
 
+#: How the line begins that tells when a report was generated.
+GENERATED_AT = "- Generated at: "
+
+
+def is_dated(line: Column) -> Column:
+    """Whether a report's line differs from run to run with equal content."""
+    return line.startswith(GENERATED_AT)
+
+
 def evidence_id_map(spec: ReportSpec = DEFAULT_SPEC) -> Column:
     return F.create_map(*[x for s in spec.sections for x in (
         F.lit(s.name), F.array(*[F.lit(e) for e in s.evidence]).cast("array<string>"))])
@@ -265,7 +274,7 @@ def manifest_lines(ready: DataFrame, manifest: DataFrame, spec: ReportSpec = DEF
                 F.concat(F.lit("- Analysis version: "), F.col("analysis_version")),
                 F.concat(F.lit("- Model: "), F.coalesce("model", F.lit("none"))),
                 F.concat(F.lit("- Prompt version: "), F.col("prompt_version")),
-                F.concat(F.lit("- Generated at: "),
+                F.concat(F.lit(GENERATED_AT),
                          F.date_format("generated_at", "yyyy-MM-dd'T'HH:mm:ss'Z'"))),
         F.array(*[F.concat(F.lit(f"- Evidence of {s}: "),
                            F.array_join(F.col("evidence_ids")[s], ", "))

@@ -103,16 +103,17 @@ class Generated:
 def assemble(listing: DataFrame, report_specs: DataFrame, templates: DataFrame,
              narratives: DataFrame, events: DataFrame, out_dir: str, generated_at: str,
              spec: ReportSpec = DEFAULT_SPEC, dataset_hashes: DataFrame | None = None,
-             review_root: str | None = None) -> Generated:
+             review_root: str | None = None, prepared: Prepared | None = None) -> Generated:
     """Outcome per report, the ordered lines of every final or draft report and the
     manifest of those reports (nothing is written to the report folders yet).
 
     With ``review_root``, the review state saved there takes in ``events`` and is saved again.
+    ``prepared`` is what :func:`prepare` made of the same rows, if the caller has it.
     Count tables are stored before they become lines, since a table's heading, body and end
     each read it.
     """
     rid = spec.report_col
-    prep = prepare(listing, report_specs, out_dir, spec, dataset_hashes)
+    prep = prepared or prepare(listing, report_specs, out_dir, spec, dataset_hashes)
     latest = store(AU.latest_narratives(narratives, spec), f"{out_dir}/latest_narratives")
     verdicts = audit_narratives(latest.select("narrative_id", rid, "section", "text"),
                                 prep.packets, report_specs, out_dir, spec)
