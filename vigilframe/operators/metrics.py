@@ -179,9 +179,8 @@ def monthly_deltas(months: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFr
     )
 
 
-def case_reaction_lists(reactions: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
-    """Per case with at least one term: its distinct terms in first-seen order joined by
-    '; ', and their number.
+def case_terms(reactions: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per case with at least one term: its distinct ``terms`` in first-seen order.
 
     Terms are first reduced to one row per (case, term) holding the position of first
     sight, so the per-case list is bounded by the case's distinct terms, never by its raw
@@ -197,10 +196,16 @@ def case_reaction_lists(reactions: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -
     )
     lists = firsts.groupBy(spec.report_col, spec.id_col).agg(
         F.array_sort(F.collect_list(F.struct("_seen", "term"))).alias("_terms"))
-    return lists.select(
+    return lists.select(spec.report_col, spec.id_col, F.transform("_terms", lambda x: x["term"]).alias("terms"))
+
+
+def case_reaction_lists(reactions: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per case with at least one term: its distinct terms in first-seen order joined by
+    '; ', and their number."""
+    return case_terms(reactions, spec).select(
         spec.report_col, spec.id_col,
-        F.array_join(F.transform("_terms", lambda x: x["term"]), "; ").alias("reactions"),
-        F.size("_terms").cast("bigint").alias("n_terms"),
+        F.array_join("terms", "; ").alias("reactions"),
+        F.size("terms").cast("bigint").alias("n_terms"),
     )
 
 
