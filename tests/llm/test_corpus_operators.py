@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 from vigilframe.llm import queries
 from vigilframe.llm.bpe_codec import encode_and_decode
 from vigilframe.llm.compression_quality import score_quality
+from vigilframe.llm import jaccard_join
 from vigilframe.llm.jaccard_join import jaccard_components
 from vigilframe.llm.lattice_links import link_embeddings
 from vigilframe.llm.licenses import licence_words, scan_licenses
@@ -66,6 +67,17 @@ def test_jaccard_components(docs):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == {(i, len(sets[i]), least[i]) for i in sets}
 
 
+def test_rare_columns_are_not_multiplied(monkeypatch):
+    # Made-up sets: near copies of one, each with numbers of its own that only a few others have.
+    made = np.random.default_rng(3)
+    sets = [np.union1d(np.flatnonzero(made.random(100) < 0.9), made.integers(100, 3000, 60)) for _ in range(96)]
+    zeros, widths = np.zeros, []
+    monkeypatch.setattr(np, "zeros", lambda shape, kind: widths.append(shape[1]) or zeros(shape, kind))
+    found = jaccard_join._overlaps(sets)
+    assert sum(widths[1:]) < 200
+    assert all(found[i, k] == len(np.intersect1d(sets[i], sets[k])) for i in range(96) for k in range(96) if i != k)
+
+
 def test_tokens_equal_the_library(docs):
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
     name = tokenizer_file("byte_bpe_50k.json")
