@@ -78,6 +78,12 @@ def test_rare_columns_are_not_multiplied(monkeypatch):
     assert all(found[i, k] == len(np.intersect1d(sets[i], sets[k])) for i in range(96) for k in range(96) if i != k)
 
 
+def test_first_columns_travel_in_few_rows(spark):
+    # Made-up texts of 200 words that have nothing in common.
+    rows = spark.range(50).selectExpr("id AS doc_id", "array_join(transform(sequence(1, 200), x -> concat(id, '_', x)), ' ') AS text", "id AS content")
+    assert jaccard_join._sketches(rows.coalesce(1), 5, 75, 8).count() <= 50 + 8
+
+
 def test_tokens_equal_the_library(docs):
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
     name = tokenizer_file("byte_bpe_50k.json")
