@@ -37,3 +37,8 @@ def test_prompts_name_the_cases_that_a_caller_passes(spark, tiny):
     for p in prompts:
         named = ", ".join(given[p.report_id]) if p.section == "serious_alerts" and p.report_id in given else "not supplied"
         assert p.user == f"cases: {named}."
+
+
+def test_reactions_are_filtered_before_they_move(spark, tiny):
+    plan = jobs.figure_sources(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
+    assert "getbit(" in plan or "bit_get(" in plan

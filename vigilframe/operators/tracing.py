@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigilframe.config import DEFAULT_SPEC, ReportSpec
+from vigilframe.llm.texts import likely_among, stored
 from vigilframe.operators import evidence as E
 
 #: Figures and the dimension of their items, as :func:`evidence.case_labels` and ``reaction_labels`` name them.
@@ -35,22 +36,31 @@ def figure_sources(cases: DataFrame, reactions: DataFrame, spec: ReportSpec = DE
     counts the case's reaction rows; rows without a case id stand together. Only items that the
     figure shows appear. For counts and lists, ``n`` adds up to the number shown.
 
-    The reactions of a case are added up before anything else, and only the few top terms of each
-    report are joined to them.
+    The few top terms of each report are found first. A fixed-size filter then leaves out most other
+    reactions before those of a case are added up.
     """
     rid, case = spec.report_col, spec.id_col
     period = cases.groupBy(rid).agg(F.min("received_date").alias("first_date"), F.max("received_date").alias("last_date"))
     single = cases.join(period, rid).select(rid, case, F.inline(_counted_in())).select(rid, "evidence_id", "item", case, F.lit(1).cast("long").alias("n"))
     labelled = cases.select(rid, case, F.inline(E.case_labels())).select(rid, _named(CASE_LISTS).alias("evidence_id"), F.col("l").alias("item"), case, F.lit(1).cast("long").alias("n"))
 
-    per_case = reactions.select(rid, case, F.inline(E.reaction_labels())).groupBy(rid, case, "d", "l").agg(F.count("*").alias("n"))
-    order = Window.partitionBy(rid, "d").orderBy(F.desc("all"), F.asc("l"))
-    top = per_case.where("d <> 'outcome'").groupBy(rid, "d", "l").agg(F.sum("n").alias("all")).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= spec.top_k)
-    shown = per_case.where("d = 'outcome'").unionByName(per_case.join(top.select(rid, "d", "l"), [rid, "d", "l"], "left_semi"))
+    labels = reactions.select(rid, case, F.inline(E.reaction_labels()))
+    per_case = lambda rows: rows.groupBy(rid, case, "d", "l").agg(F.count("*").alias("n"))
+    item = [rid, "d", "l"]
+    top = stored(top_items(labels.where("d <> 'outcome'"), spec), "figure_items")
+    terms = per_case(labels.where("d <> 'outcome'").where(likely_among(top, words=1 << 17)(*map(F.col, item))))
+    shown = per_case(labels.where("d = 'outcome'")).unionByName(terms.join(top, item, "left_semi"))
     return single.unionByName(labelled.where("evidence_id IS NOT NULL")).unionByName(
         shown.select(rid, _named(REACTION_LISTS).alias("evidence_id"), F.col("l").alias("item"), case, "n"))
 
 
+def top_items(labels: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """The most frequent labels of each report and dimension."""
+    order = Window.partitionBy(spec.report_col, "d").orderBy(F.desc("all"), F.asc("l"))
+    return labels.groupBy(spec.report_col, "d", "l").agg(F.count("*").alias("all")).withColumn("rank", F.row_number().over(order)).where(
+        F.col("rank") <= spec.top_k).select(spec.report_col, "d", "l")
+
+
 def section_case_ids(sources: DataFrame, evidence_ids: list[str], most: int = 20, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     """Case ids to name in prompts: for each report section that shows one of ``evidence_ids``, the
     first ``most`` cases behind these figures in the order of their ids."""
