@@ -43,3 +43,12 @@ def test_duplicates_in_a_listing(spark, odd):
     events = DU.case_events(read_table(spark, odd, "line_listing"))
     rows = [tuple(r) for r in events.drop("first_row_no").collect()]
     assert sorted(map(tuple, DU.duplicate_cases(events).collect())) == _pairs(rows)
+
+
+def test_cases_travel_whatever_their_terms(spark):
+    cases = spark.range(400).selectExpr("'A' AS report_id", "cast(id AS string) AS safetyreportid", "'male' AS sex", "40.0D AS age_years", "'40' AS patient_patientonsetage",
+                                        "'year' AS patient_patientonsetageunit", "date'2024-01-01' AS received_date", "transform(sequence(1, 20), i -> concat(id, '-', i)) AS terms")
+    found = DU.duplicate_cases(cases)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == 0
+    assert plan.count("Exchange hashpartitioning") <= 2

@@ -30,26 +30,24 @@ def case_events(listing: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFram
 def duplicate_cases(events: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     """Pairs of cases of a report with the same sex and onset age, close dates and mostly the same terms.
 
-    Half of all terms of a pair are shared, so half of each case's own terms are. With terms in one order,
-    the first shared one is therefore among the first half of both cases. Cases meet only by such a term,
-    the rarest first, together with their sex, age and month, and a pair is returned where it first meets.
+    A case travels once to the cases of its month and, as the earlier of a pair, to those of that month and
+    the next, whatever the number of its terms. Each term sets one of 64 marks. A mark that only one case of
+    a pair has stands for at least one term that the other lacks, so most pairs are ruled out by their
+    marks, and terms are compared for the rest only.
     """
-    rid, key = spec.report_col, spec.id_col
+    rid, same = spec.report_col, [spec.report_col, "sex", *AGE]
     told = events.where((F.col("sex") != "unknown") & F.col("age_years").isNotNull() & F.col("received_date").isNotNull() & (F.size("terms") >= SHARED_TERMS))
-    same = [rid, "sex", *AGE]
-    each = told.select(*same, key, "received_date", F.explode("terms").alias("term"))
-    use = each.groupBy("term").agg(F.count("*").alias("n"))
-    cases = each.join(use, "term").groupBy(*same, key, "received_date").agg(F.array_sort(F.collect_list(F.struct("n", "term"))).alias("_t")).select(
-        *same, F.col(key).alias("id"), F.col("received_date").alias("day"), F.transform("_t", lambda t: t["term"]).alias("terms"))
-    size = F.size("terms")
-    first = F.slice("terms", F.lit(1), size - F.greatest(F.lit(SHARED_TERMS), F.ceil(size / 2).cast("int")) + 1)
-    month = F.floor(F.unix_date("day") / (DAYS_APART + 1))
-    placed = cases.withColumn("month", month).withColumn("term", F.explode(first))
-    earlier = placed.withColumn("month", F.explode(F.array(F.col("month"), F.col("month") + 1))).select(
-        *same, "month", "term", F.struct("day", "id").alias("a"), F.col("terms").alias("a_terms"))
-    later = placed.select(*same, "month", "term", F.struct("day", "id").alias("b"), F.col("terms").alias("b_terms"))
-    met = earlier.join(later, [*same, "month", "term"]).where("a < b").where(F.date_diff("b.day", "a.day") <= DAYS_APART)
-    shared = met.withColumn("shared", F.array_intersect("a_terms", "b_terms")).withColumn("n", F.size("shared")).where(
-        (F.get("shared", F.lit(0)) == F.col("term")) & (F.col("n") >= SHARED_TERMS) & (2 * F.col("n") >= F.size("a_terms") + F.size("b_terms") - F.col("n")))
-    return shared.select(rid, F.least("a.id", "b.id").alias("case_a"), F.greatest("a.id", "b.id").alias("case_b"),
-                         F.col("n").cast("long").alias("shared_terms"), F.date_diff("b.day", "a.day").alias("days_apart"))
+    marks = F.expr("aggregate(terms, 0L, (marks, term) -> marks | shiftleft(1L, int(pmod(xxhash64(term), 64))))")
+    month = F.floor(F.unix_date("received_date") / (DAYS_APART + 1))
+    case = lambda side: [F.col(spec.id_col).alias(f"{side}_id"), F.col("received_date").alias(f"{side}_day"), F.col("terms").alias(f"{side}_terms"), marks.alias(f"{side}_marks")]
+    earlier = told.select(*same, F.explode(F.array(month, month + 1)).alias("month"), *case("a"))
+    later = told.select(*same, month.alias("month"), *case("b"))
+
+    apart = F.date_diff("b_day", "a_day")
+    in_order = (apart > 0) | ((apart == 0) & (F.col("a_id") < F.col("b_id")))
+    sizes = F.size("a_terms") + F.size("b_terms")
+    mostly_same = lambda n: (n >= SHARED_TERMS) & (3 * n >= sizes)
+    within = lambda one, other: F.size(f"{one}_terms") - F.bit_count(F.col(f"{one}_marks").bitwiseAND(F.bitwise_not(f"{other}_marks")))
+    met = earlier.join(later, [*same, "month"]).where((apart <= DAYS_APART) & in_order & mostly_same(within("a", "b")) & mostly_same(within("b", "a")))
+    return met.withColumn("n", F.size(F.array_intersect("a_terms", "b_terms"))).where(mostly_same(F.col("n"))).select(
+        rid, F.least("a_id", "b_id").alias("case_a"), F.greatest("a_id", "b_id").alias("case_b"), F.col("n").cast("long").alias("shared_terms"), apart.alias("days_apart"))
