@@ -104,3 +104,11 @@ def test_shown_texts_are_judged_like_narratives(spark, small):
     got = {(latest[r.report_id, r.section], r.rule, r.pattern_no, r.finding) for r in found if r.source != "reviewer"}
     ids = {latest[k] for k in generated if k in latest}
     assert got == {x for x in claims | numbers if x[0] in ids}
+
+
+def test_rows_are_evaluated_once_for_all_moments(spark, small):
+    listing = read_table(spark, small, "line_listing")
+    texts = spark.createDataFrame([], "report_id string, section string, status string, source string, written_at timestamp, reviewed_at timestamp")
+    versions = spark.createDataFrame([], "report_id string, written_at timestamp, had_rows boolean")
+    plan = CU.outdated_sections(texts, versions, listing)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") <= 2

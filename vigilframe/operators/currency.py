@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vigilframe.config import DEFAULT_SPEC, ReportSpec
 from vigilframe.functions import display as D
-from vigilframe.operators import evidence as E
+from vigilframe.operators import history as H
 from vigilframe.operators import normalize as N
 from vigilframe.operators.review import valid_event
 
@@ -54,17 +54,12 @@ def current_texts(state: DataFrame, latest: DataFrame, events: DataFrame, spec:
         F.when(edited, F.col("edited_at")).otherwise(F.col("generated_at")).alias("written_at"), "reviewed_at")
 
 
-def _values(listing: DataFrame, spec: ReportSpec) -> DataFrame:
-    reports = listing.select(spec.report_col).distinct().withColumn("fingerprint", F.lit(""))
-    return E.evidence_table(reports, N.case_table(listing, spec), N.reaction_table(listing, spec), spec)
-
-
 def versions_to_compare(texts: DataFrame, listing: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
-    """The moments at which texts were written, of reports that got rows afterwards."""
+    """The moments at which texts were written, of reports that got rows afterwards, and whether they had rows by then."""
     rid = spec.report_col
-    loaded = listing.groupBy(rid).agg(F.max("loaded_at").alias("_last"))
+    loaded = listing.groupBy(rid).agg(F.min("loaded_at").alias("_first"), F.max("loaded_at").alias("_last"))
     return texts.select(rid, "written_at").distinct().join(loaded, rid).where("_last > written_at").select(
-        rid, "written_at", F.concat_ws("|", rid, F.unix_micros("written_at")).alias("version"))
+        rid, "written_at", (F.col("_first") <= F.col("written_at")).alias("had_rows"))
 
 
 def outdated_sections(texts: DataFrame, versions: DataFrame, listing: DataFrame, spec: ReportSpec = DEFAULT_SPEC,
@@ -72,16 +67,27 @@ def outdated_sections(texts: DataFrame, versions: DataFrame, listing: DataFrame,
     """Per current text: its evidence that changed since it was written, and what to redo.
 
     ``versions`` (:func:`versions_to_compare`, read from storage) holds at most one moment per
-    section. The rows that a report had at such a moment are evaluated as a report of their own, so
-    all moments share one run of the statistics, and reports without new rows take no part.
-    ``evidence`` is the evidence table of ``listing``, if the caller has it.
+    section. These moments cut the time of a report into periods, and the figures at each moment come
+    from what the periods before it changed, so a row is evaluated once, however many moments there
+    are. Reports without new rows take no part. ``evidence`` is the evidence table of ``listing``, if
+    the caller has it; rows after a report's last moment are then left out.
     """
     rid = spec.report_col
-    then_rows = listing.join(versions, rid).where("loaded_at <= written_at").drop(rid, "written_at").withColumnRenamed("version", rid)
-    then = _values(then_rows, spec).select(F.col(rid).alias("version"), "evidence_id", F.col("value").alias("then"))
-    now = (_values(listing, spec) if evidence is None else evidence).select(rid, "evidence_id", F.col("value").alias("now"))
-    changed = versions.join(now, rid).join(then, ["version", "evidence_id"], "left").where(
-        ~F.col("now").eqNullSafe(F.col("then"))).groupBy(rid, "written_at").agg(F.collect_set("evidence_id").alias("_changed"))
+    moments = versions.groupBy(rid).agg(F.array_sort(F.collect_set("written_at")).alias("_moments"))
+    now = F.size("_moments")
+    rows = listing.join(moments, rid).withColumn("period", F.size(F.filter("_moments", lambda at: at < F.col("loaded_at"))))
+    ends = versions.join(moments, rid).select(rid, "written_at", "had_rows", (F.array_position("_moments", F.col("written_at")) - 1).cast("int").alias("period"))
+    compared = ends.where("had_rows").select(rid, "period")
+    if evidence is None:
+        compared = compared.unionByName(moments.select(rid, now.alias("period")))
+    else:
+        rows = rows.where(F.col("period") < now)
+    values = H.evidence_at_ends(rows.drop("_moments"), compared, spec).groupBy(rid, "evidence_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("period", "value"))).alias("then"), F.max_by("value", "period").alias("now"))
+    if evidence is not None:
+        values = evidence.select(rid, "evidence_id", F.col("value").alias("now")).join(values.drop("now"), [rid, "evidence_id"], "left")
+    changed = ends.join(values, rid).where(~F.col("now").eqNullSafe(F.col("then")[F.col("period")])).groupBy(
+        rid, "written_at").agg(F.collect_set("evidence_id").alias("_changed"))
     declared = F.create_map(*[x for s in spec.sections for x in (
         F.lit(s.name), F.array(*[F.lit(e) for e in s.evidence]).cast("array<string>"))])
     changed_evidence = F.array_intersect(declared[F.col("section")], F.coalesce("_changed", F.array().cast("array<string>")))

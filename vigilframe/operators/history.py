@@ -1,8 +1,8 @@
-"""How report figures developed from month to month.
+"""How report figures developed from one period to the next.
 
-Each month is described by what it changed: labels that its reactions and new cases added, and
+Each period is described by what it changed: labels that its reactions and new cases added, and
 those taken back out where a case got an earlier first row. Adding these changes up gives the
-counts at the end of every month, so each raw row is read once, however many months there are.
+counts at the end of every period, so each raw row is read once, however many periods there are.
 """
 
 from __future__ import annotations
@@ -12,22 +12,42 @@ from pyspark.sql import functions as F
 
 from vigilframe.config import DEFAULT_SPEC, ReportSpec
 from vigilframe.operators import evidence as E
+from vigilframe.operators import metrics as M
 from vigilframe.operators import normalize as N
 
+#: Columns of the case table that its labels are made of.
+LABELLED = (*[column for _, column in M.CASE_DIMENSIONS], "serious_norm", "expedited_norm", "received_date")
 
-def _monthly_changes(listing: DataFrame, spec: ReportSpec) -> DataFrame:
-    """Change of every label count (report, month, ``d``, ``l``, ``n``) in each month of loading."""
+
+def _case_changes(periodic: DataFrame, spec: ReportSpec) -> DataFrame:
+    """Change of every label count of cases (report, period, ``d``, ``l``, ``n``) in each period."""
     rid, case = spec.report_col, spec.id_col
-    # A case is reduced to its first row of each month before its months meet.
-    monthly = listing.withColumn(rid, F.struct(F.col(rid), "month"))
-    firsts = N.case_table(monthly, spec).select(f"{rid}.*", case, "first_row_no", E.case_labels().alias("labels"))
-    earlier = Window.partitionBy(rid, case).orderBy("month")
-    before = F.min(F.struct("first_row_no", "labels")).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-    moved = firsts.withColumn("before", before).where("before IS NULL OR first_row_no < before.first_row_no")
-    changes = moved.select(rid, "month", F.explode("labels").alias("x"), F.lit(1).alias("n")).unionByName(
-        moved.select(rid, "month", F.explode("before.labels").alias("x"), F.lit(-1).alias("n"))).unionByName(
-        N.reaction_table(monthly, spec).select(f"{rid}.*", F.explode(E.reaction_labels()).alias("x"), F.lit(1).alias("n")))
-    return changes.groupBy(rid, "month", "x.d", "x.l").agg(F.sum("n").alias("n"))
+    # A case is reduced to its first row of each period before its periods meet.
+    firsts = N.case_table(periodic, spec).select(f"{rid}.*", case, F.struct("first_row_no", *LABELLED).alias("first"))
+    earlier = Window.partitionBy(rid, case).orderBy("period")
+    before = F.min("first").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    moved = firsts.withColumn("before", before).where("before IS NULL OR first.first_row_no < before.first_row_no")
+    counted = lambda n, row: F.struct(F.lit(n).alias("n"), F.col(row).alias("case"))
+    changes = moved.select(rid, "period", F.inline(F.array_compact(F.array(counted(1, "first"), F.when(F.col("before").isNotNull(), counted(-1, "before"))))))
+    return changes.select(rid, "period", "n", "case.*").select(rid, "period", "n", F.explode(E.case_labels()).alias("x")).groupBy(
+        rid, "period", "x.d", "x.l").agg(F.sum("n").alias("n"))
+
+
+def evidence_at_ends(listing: DataFrame, ends: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Evidence values (report, ``period``, ``evidence_id``, ``value``) at the end of each of ``ends`` (report, ``period``).
+
+    ``listing`` has the ``period`` in which a row was loaded. A case's first row is that with the
+    smallest number among the rows loaded by then.
+    """
+    rid = spec.report_col
+    periodic = listing.withColumn(rid, F.struct(F.col(rid), "period"))
+    ends = ends.select(F.col(rid).alias("_report"), F.col("period").alias("_end"))
+    moment = F.struct(F.col("_report").alias("report"), F.col("_end").alias("end")).alias(rid)
+    by_then = lambda changes: changes.join(ends, (F.col(rid) == F.col("_report")) & (F.col("period") <= F.col("_end"))).groupBy(
+        moment, "d", "l").agg(F.sum("n").alias("n")).where("n > 0")
+    reactions = E.label_counts(N.reaction_table(periodic, spec), E.reaction_labels(), spec).select(f"{rid}.*", "d", "l", "n")
+    values = E.evidence_of_counts(ends.select(moment, F.lit("").alias("fingerprint")), by_then(_case_changes(periodic, spec)), by_then(reactions), spec)
+    return values.select(F.col(rid)["report"].alias(rid), F.col(rid)["end"].alias("period"), "evidence_id", "value")
 
 
 def evidence_history(listing: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
@@ -39,15 +59,7 @@ def evidence_history(listing: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> Dat
     """
     rid = spec.report_col
     month = F.date_format(F.to_utc_timestamp("loaded_at", F.current_timezone()), "yyyy-MM")
-    dated = listing.withColumn("month", month)
-    months = dated.select(rid, "month").distinct()
-    changes = _monthly_changes(dated, spec)
-    ends = months.select(F.col(rid).alias("_report"), F.col("month").alias("end"))
-    counts = changes.join(ends, (F.col(rid) == F.col("_report")) & (F.col("month") <= F.col("end"))).groupBy(
-        F.struct(F.col(rid).alias("report"), "end").alias(rid), "d", "l").agg(F.sum("n").alias("n")).where("n > 0")
-    of_reactions = F.col("d").isin("outcome", "term", "serious_term")
-    moments = months.select(F.struct(F.col(rid).alias("report"), F.col("month").alias("end")).alias(rid), F.lit("").alias("fingerprint"))
-    values = E.evidence_of_counts(moments, counts.where(~of_reactions), counts.where(of_reactions), spec)
-    row = values.select(F.col(rid)["report"].alias(rid), "evidence_id", F.col(rid)["end"].alias("month"), "value")
+    dated = listing.withColumn("period", month)
+    row = evidence_at_ends(dated, dated.select(rid, "period").distinct(), spec).select(rid, "evidence_id", F.col("period").alias("month"), "value")
     previous = F.lag("value").over(Window.partitionBy(rid, "evidence_id").orderBy("month"))
     return row.withColumn("previous", previous).where("previous IS NULL OR previous <> value")
