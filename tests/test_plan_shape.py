@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from vigilframe import jobs
+from vigilframe.config import DEFAULT_SPEC
+from vigilframe.operators import evidence as E
 from vigilframe.operators import metrics as M
 from vigilframe.operators import narrate as NR
 from vigilframe.operators import normalize as N
@@ -64,3 +66,10 @@ def test_results_do_not_depend_on_partitioning(spark, small):
             N.reaction_table(d))), lambda d: M.monthly_trend(N.case_table(d))):
         assert sorted(map(tuple, build(listing).collect())) == sorted(
             map(tuple, build(shuffled).collect()))
+
+
+def test_rows_are_read_once_for_each_kind_of_count(spark, small):
+    listing = read_table(spark, small, "line_listing")
+    assert _plan(Q.validate_listing(listing)).count("FileScan parquet") == 2
+    counts = E.label_counts(N.reaction_table(listing), E.reaction_labels())
+    assert _plan(E._reaction_figures(counts, DEFAULT_SPEC)).count("FileScan parquet") == 1

@@ -84,7 +84,9 @@ def refresh_reports(listing: DataFrame, report_specs: DataFrame, templates: Data
     """
     spark, rid = listing.sparkSession, spec.report_col
     keys = [rid, "section"]
-    rows = Q.clean_rows(listing, spec)
+    # Many steps read these rows, so their cells are checked once.
+    used = [c for c in dict.fromkeys([*spec.load_columns, rid, "loaded_at", *spec.required_columns]) if c in listing.columns]
+    rows = store(Q.clean_rows(listing, spec).select(*used), f"{out_dir}/rows")
     prep = PG.prepare(rows, report_specs, out_dir, spec)
     done, changes = stored_changes(spark, state_root)
     latest = store(AU.latest_narratives(known_texts(narratives, changes, spec), spec), f"{out_dir}/earlier_texts")
