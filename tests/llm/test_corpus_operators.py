@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from vigilframe.llm import queries
 from vigilframe.llm.bpe_codec import encode_and_decode
+from vigilframe.llm.components import components
 from vigilframe.llm.compression_quality import score_quality
 from vigilframe.llm import jaccard_join
 from vigilframe.llm.jaccard_join import jaccard_components
@@ -84,6 +85,17 @@ def test_first_columns_travel_in_few_rows(spark):
     assert jaccard_join._sketches(rows.coalesce(1), 5, 75, 8).count() <= 50 + 8
 
 
+def test_few_edges_are_stored_in_few_files(spark):
+    edges = spark.createDataFrame([(100 * chain + i, 100 * chain + i + 1) for chain in range(5) for i in range(60)], "a long, b long")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = components(edges)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(map(tuple, found.collect())) == [(100 * chain + i, 100 * chain) for chain in range(5) for i in range(1, 61)]
+    assert len(found.inputFiles()) == 1
+
+
 def test_tokens_equal_the_library(docs):
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
     name = tokenizer_file("byte_bpe_50k.json")
